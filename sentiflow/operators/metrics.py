@@ -43,9 +43,12 @@ def running_counts(
 
     Adds ``cum_p``/``cum_n`` (inclusive), ``idx`` (1-based distinct-score
     index), ``next_p``/``next_n`` (counts of the next lower score, null at the
-    end) and the group totals ``P``, ``N`` and ``K`` (distinct scores).
+    end) and the group totals ``tot_p``, ``tot_n`` and ``n_scores``.
     """
     g = list(group_cols)
+    if not g:
+        counts = counts.withColumn("_all", F.lit(0))
+        return running_counts(counts, ["_all"], buckets).drop("_all")
     fracs = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*g).agg(
         F.percentile_approx("score", fracs, 10000).alias("_bounds")
@@ -57,13 +60,16 @@ def running_counts(
     before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*g)
     stats = (
-        keyed.groupBy(*g, "_bucket")
+        keyed.select(
+            *g, "_bucket", F.col("score").alias("_s"), F.col("p").alias("_p"), F.col("n").alias("_n")
+        )
+        .groupBy(*g, "_bucket")
         .agg(
-            F.sum("p").alias("_bp"),
-            F.sum("n").alias("_bn"),
+            F.sum("_p").alias("_bp"),
+            F.sum("_n").alias("_bn"),
             F.count(F.lit(1)).alias("_bk"),
-            F.max_by("p", "score").alias("_first_p"),
-            F.max_by("n", "score").alias("_first_n"),
+            F.max_by("_p", "_s").alias("_first_p"),
+            F.max_by("_n", "_s").alias("_first_n"),
         )
         .select(
             *g,
@@ -73,9 +79,9 @@ def running_counts(
             F.coalesce(F.sum("_bk").over(before), F.lit(0)).alias("_off_k"),
             F.lead("_first_p").over(by_bucket).alias("_next_first_p"),
             F.lead("_first_n").over(by_bucket).alias("_next_first_n"),
-            F.sum("_bp").over(whole).alias("P"),
-            F.sum("_bn").over(whole).alias("N"),
-            F.sum("_bk").over(whole).alias("K"),
+            F.sum("_bp").over(whole).alias("tot_p"),
+            F.sum("_bn").over(whole).alias("tot_n"),
+            F.sum("_bk").over(whole).alias("n_scores"),
         )
     )
     rows = Window.partitionBy(*g, "_bucket").orderBy(F.desc("score"))
@@ -92,9 +98,9 @@ def running_counts(
             (F.col("_off_k") + F.row_number().over(rows)).alias("idx"),
             F.coalesce(F.lead("p").over(rows), F.col("_next_first_p")).alias("next_p"),
             F.coalesce(F.lead("n").over(rows), F.col("_next_first_n")).alias("next_n"),
-            "P",
-            "N",
-            "K",
+            "tot_p",
+            "tot_n",
+            "n_scores",
         )
     )
 
@@ -109,7 +115,7 @@ def auc_from_counts(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     run = running_counts(counts, g)
     term = F.col("n").cast("double") * (F.col("cum_p") - F.col("p") / F.lit(2.0))
     agg = run.groupBy(*g).agg(
-        F.first("P").alias("positives"), F.first("N").alias("negatives"), F.sum(term).alias("_s")
+        F.first("tot_p").alias("positives"), F.first("tot_n").alias("negatives"), F.sum(term).alias("_s")
     )
     auc = F.when(
         (F.col("positives") > 0) & (F.col("negatives") > 0),
@@ -129,7 +135,7 @@ def binned_auc_from_counts(
     """
     g = list(group_cols)
     run = running_counts(counts, g)
-    grouping = F.floor(F.col("K") / F.lit(bins))
+    grouping = F.floor(F.col("n_scores") / F.lit(bins))
     run = run.withColumn(
         "_bin",
         F.when(grouping < 2, F.col("idx")).otherwise(F.floor((F.col("idx") - 1) / grouping)),
@@ -138,14 +144,14 @@ def binned_auc_from_counts(
         F.sum("p").alias("bp"),
         F.sum("n").alias("bn"),
         F.max("cum_p").alias("end_p"),
-        F.first("P").alias("P"),
-        F.first("N").alias("N"),
+        F.first("tot_p").alias("tot_p"),
+        F.first("tot_n").alias("tot_n"),
     )
     area = F.col("bn").cast("double") * (F.lit(2.0) * F.col("end_p") - F.col("bp"))
-    agg = per_bin.groupBy(*g).agg(F.sum(area).alias("_s"), F.first("P").alias("P"), F.first("N").alias("N"))
+    agg = per_bin.groupBy(*g).agg(F.sum(area).alias("_s"), F.first("tot_p").alias("tot_p"), F.first("tot_n").alias("tot_n"))
     auc = F.when(
-        (F.col("P") > 0) & (F.col("N") > 0),
-        F.col("_s") / (F.lit(2.0) * F.col("P").cast("double") * F.col("N")),
+        (F.col("tot_p") > 0) & (F.col("tot_n") > 0),
+        F.col("_s") / (F.lit(2.0) * F.col("tot_p").cast("double") * F.col("tot_n")),
     )
     return agg.select(*g, auc.alias("auc"))
 
@@ -158,15 +164,15 @@ def roc_from_counts(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     to the next one in both rates. Groups lacking a class give no rows.
     """
     g = list(group_cols)
-    run = running_counts(counts, g).filter((F.col("P") > 0) & (F.col("N") > 0))
+    run = running_counts(counts, g).filter((F.col("tot_p") > 0) & (F.col("tot_n") > 0))
     first = (F.col("cum_p") == F.col("p")) & (F.col("cum_n") == F.col("n"))
     last = F.col("next_p").isNull()
     same_step = (F.col("p") == F.col("next_p")) & (F.col("n") == F.col("next_n"))
     points = run.filter(first | last | ~same_step).select(
         *g,
         F.col("score").alias("threshold"),
-        (F.col("cum_n") / F.col("N")).alias("fpr"),
-        (F.col("cum_p") / F.col("P")).alias("tpr"),
+        (F.col("cum_n") / F.col("tot_n")).alias("fpr"),
+        (F.col("cum_p") / F.col("tot_p")).alias("tpr"),
     )
     origin = run.filter(first).select(
         *g,

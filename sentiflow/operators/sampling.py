@@ -17,18 +17,23 @@ def shuffle_rows(df: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 
 def train_test_split(
-    df: DataFrame, seed: int = DEFAULT_SEED, fraction: float = TRAIN_FRACTION
+    df: DataFrame,
+    seed: int = DEFAULT_SEED,
+    fraction: float = TRAIN_FRACTION,
+    keep_position: bool = False,
 ) -> DataFrame:
     """Add ``split``: the first ``int(n * fraction)`` shuffled rows are 'train'.
 
     Sizes are exact (not stratified); n is known from the per-bucket counts,
-    so no separate counting pass or driver round trip is needed.
+    so no separate counting pass or driver round trip is needed. With
+    ``keep_position`` the ``shuffle_pos`` column stays.
     """
     pos = shuffle_positions(df, seed)
     n_train = F.floor(F.col("_total").cast("double") * F.lit(float(fraction)))
-    return pos.withColumn(
+    out = pos.withColumn(
         "split", F.when(F.col("shuffle_pos") <= n_train, F.lit("train")).otherwise(F.lit("test"))
     ).drop("_total")
+    return out if keep_position else out.drop("shuffle_pos")
 
 
 def uniform_draw(seed: int, cols, salt: str) -> F.Column:
