@@ -17,9 +17,12 @@ from .text import WHITESPACE_CLASS
 
 # '(' label ',' spaces [u|U] quoted-literal ')' with optional spaces inside the
 # brackets. Group 1: label, group 2: the literal including its quotes.
+# The literal is written as an unrolled loop with possessive quantifiers, so
+# Java's regex engine recurses once per escape rather than once per character.
 TUPLE_LINE = (
     r"^\( *([01]), *[uU]?"
-    r"('(?:[^'\\\r\n]|\\[\s\S])*'|\"(?:[^\"\\\r\n]|\\[\s\S])*\")"
+    r"('[^'\\\r\n]*+(?:\\[\s\S][^'\\\r\n]*+)*+'"
+    r"|\"[^\"\\\r\n]*+(?:\\[\s\S][^\"\\\r\n]*+)*+\")"
     r" *\)$"
 )
 
@@ -47,7 +50,8 @@ _SIMPLE_ESCAPES = {
 # Zl, Zp and Zs except the ASCII space.
 _NOT_PRINTABLE = r"\p{Cc}\p{Cf}\p{Cs}\p{Co}\p{Cn}\p{Zl}\p{Zp}\p{Zs}"
 _NEEDS_ESCAPE = rf"[\\'\"{_NOT_PRINTABLE}&&[^ ]]"
-_ENCODE_PIECES = rf"(?: |[^\\'\"{_NOT_PRINTABLE}])+|[\s\S]"
+_ORDINARY = r"[^\\'\"\p{Cc}\p{Cf}\p{Cs}\p{Co}\p{Cn}\p{Zl}\p{Zp}[\p{Zs}&&[^ ]]]"
+_ENCODE_PIECES = rf"{_ORDINARY}++|[\s\S]"
 
 
 def _col(c) -> Column:
