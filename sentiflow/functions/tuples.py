@@ -62,15 +62,18 @@ def strip_trailing_whitespace(value) -> Column:
     return F.regexp_replace(_col(value), WHITESPACE_CLASS + "+$", "")
 
 
-def tuple_label(value) -> Column:
-    """The 0/1 label of a well-formed line, else null."""
-    line = strip_trailing_whitespace(value)
-    return F.when(line.rlike(TUPLE_LINE), F.regexp_extract(line, TUPLE_LINE, 1).cast("int"))
+def tuple_literal(value) -> Column:
+    """The quoted literal of a well-formed line (quotes kept), else ''.
+
+    A literal is at least its two quotes long, so '' marks a rejected line.
+    """
+    return F.regexp_extract(strip_trailing_whitespace(value), TUPLE_LINE, 2)
 
 
-def _literal(value) -> Column:
+def tuple_label(value) -> Column:
+    """The 0/1 label of a well-formed line, else null."""
     line = strip_trailing_whitespace(value)
-    return F.when(line.rlike(TUPLE_LINE), F.regexp_extract(line, TUPLE_LINE, 2))
+    return F.nullif(F.regexp_extract(line, TUPLE_LINE, 1), F.lit("")).cast("int")
 
 
 def _named_char(p: Column) -> Column:
@@ -112,9 +115,9 @@ def _decode_piece(p: Column) -> Column:
     )
 
 
-def decoded_sentence(value) -> Column:
-    """The decoded string of a well-formed line; null for any other line."""
-    lit = _literal(value)
+def decode_literal(literal) -> Column:
+    """The string a quoted literal stands for; null for '' or a bad escape."""
+    lit = F.nullif(_col(literal), F.lit(""))
     body = lit.substr(F.lit(2), F.length(lit) - F.lit(2))
     pieces = F.transform(
         F.regexp_extract_all(body, F.lit(_ESCAPE_PIECES), 0), _decode_piece
@@ -127,6 +130,11 @@ def decoded_sentence(value) -> Column:
     ).otherwise(decoded)
 
 
+def decoded_sentence(value) -> Column:
+    """The decoded string of a well-formed line; null for any other line."""
+    return decode_literal(tuple_literal(value))
+
+
 def _escape_piece(p: Column, quote: Column) -> Column:
     cp = F.ascii(p)
     hexcp = F.lower(F.hex(cp))
@@ -156,10 +164,14 @@ def quoted_string(s) -> Column:
     return F.concat(quote, escaped, quote)
 
 
+def writable(label, sentence) -> Column:
+    """True when the pair can be written: a 0/1 label and a non-null sentence."""
+    return _col(label).isin(0, 1) & _col(sentence).isNotNull()
+
+
 def tuple_line(label, sentence) -> Column:
     """``(label, 'sentence')`` in canonical tuple-literal text; null if unwritable."""
     label, sentence = _col(label), _col(sentence)
-    ok = label.isin(0, 1) & sentence.isNotNull()
     return F.when(
-        ok, F.concat(F.lit("("), label.cast("string"), F.lit(", "), quoted_string(sentence), F.lit(")"))
+        writable(label, sentence), F.concat(F.lit("("), label.cast("string"), F.lit(", "), quoted_string(sentence), F.lit(")"))
     )

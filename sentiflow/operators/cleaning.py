@@ -2,7 +2,8 @@
 
 The whole job is one projection over the feed: polarity, label and the
 cleaned sentence are column expressions (see ``functions.text``), so Spark
-pipelines it into the scan with no shuffle and no Python worker.
+pipelines it into the scan with no shuffle and no Python worker (a scan
+narrower than the cluster is first spread over all cores).
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text
+from .partitioning import spread_narrow_scan
 
 ACCEPTED_LABELS = (0, 1)
 
@@ -31,13 +33,15 @@ def reject_reason(label_col: str = "label", polarity_col: str = "polarity") -> F
 
 def clean_posts(posts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Accepted lines as ``file_name, line_no, *keep, label, sentence``."""
-    labelled = with_label(posts)
+    labelled = with_label(spread_narrow_scan(posts))
     return labelled.filter(reject_reason().isNull()).select(
         "file_name",
         "line_no",
         *keep,
         "label",
-        text.clean_sentence(text.extract_text("value")).alias("sentence"),
+        # Never null for an accepted line; saying so lets Catalyst fold later
+        # "sentence is not null" tests instead of re-running the cleaning.
+        F.coalesce(text.clean_sentence(text.extract_text("value")), F.lit("")).alias("sentence"),
     )
 
 

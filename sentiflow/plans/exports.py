@@ -23,33 +23,45 @@ def prepare_corpus(
     data_dir: str,
     seed: int = sampling.DEFAULT_SEED,
     out_dir: str | None = None,
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Clean, split and export the feed; returns the written corpus table.
 
     Writes ``rejected/`` (quarantine), ``corpus/`` (parquet, with split and
     line), ``unwritable/``, and the text folders ``all/``, ``train/`` and
     ``test/`` under ``out_dir`` (a fresh folder by default). The same input
-    and seed always give the same outputs, so a stopped run is simply rerun.
+    and seed always give the same outputs, so a stopped run is simply rerun:
+    into a fresh folder, or over the old one with ``mode="overwrite"``.
     """
     out = out_dir or new_run_dir(spark, "prepare_corpus")
     posts = read_raw_posts(spark, data_dir)
-    cleaning.rejected_posts(posts).write.parquet(f"{out}/rejected")
+    cleaning.rejected_posts(posts).write.mode(mode).parquet(f"{out}/rejected")
     split = sampling.train_test_split(cleaning.clean_posts(posts), seed, keep_position=True)
     corpus = sinks.with_tuple_line(split)
-    corpus.write.parquet(f"{out}/corpus")
+    corpus.write.mode(mode).parquet(f"{out}/corpus")
     written = spark.read.parquet(f"{out}/corpus")
-    sinks.unwritable(written).write.parquet(f"{out}/unwritable")
+    sinks.unwritable(written).write.mode(mode).parquet(f"{out}/unwritable")
     ordered = written.orderBy("shuffle_pos")
-    sinks.write_tuple_text(ordered, f"{out}/all")
+    sinks.write_tuple_text(ordered, f"{out}/all", mode)
     for part in ("train", "test"):
-        sinks.write_tuple_text(ordered.filter(F.col("split") == part), f"{out}/{part}")
+        sinks.write_tuple_text(ordered.filter(F.col("split") == part), f"{out}/{part}", mode)
     return written.select("file_name", "line_no", "label", "sentence", "split", "line")
 
 
-def sink_labeled_tuples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cleaned sentences as tuple-literal lines; writes them as text."""
+def sink_labeled_tuples(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    mode: str = "errorifexists",
+) -> DataFrame:
+    """Cleaned sentences as tuple-literal lines; writes them as text.
+
+    Writes ``lines/`` (text) and ``unwritable/`` (rows with a reason) under
+    ``out_dir``, a fresh folder by default; pass ``mode="overwrite"`` to
+    replace an earlier output in the same folder.
+    """
     out = out_dir or new_run_dir(spark, "sink_labeled_tuples")
     corpus = sinks.with_tuple_line(cleaning.clean_posts(read_raw_posts(spark, data_dir)))
-    sinks.write_tuple_text(corpus, f"{out}/lines")
-    sinks.unwritable(corpus).write.parquet(f"{out}/unwritable")
+    sinks.write_tuple_text(corpus, f"{out}/lines", mode)
+    sinks.unwritable(corpus).write.mode(mode).parquet(f"{out}/unwritable")
     return corpus.select("file_name", "line_no", "label", "line")

@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from ..functions import text
 from ..operators import cleaning, sampling
+from ..operators.partitioning import spread_narrow_scan
 from ..sources.tables import read_raw_posts
 
 KEY = ("file_name", "line_no")
 
 
+def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed, spread over all cores for the regex-heavy text steps."""
+    return spread_narrow_scan(read_raw_posts(spark, data_dir))
+
+
 def scan_raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed exactly as landed: headers, blanks and repeats kept."""
     return read_raw_posts(spark, data_dir).select("file_name", "line_no", "received_at", "value")
@@ -24,7 +30,7 @@ def extract_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw_posts(spark, data_dir).select(*KEY, text.extract_text("value").alias("text"))
+    return _posts(spark, data_dir).select(*KEY, text.extract_text("value").alias("text"))
 
 
 def binarize_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,30 +42,30 @@ def _lowered(spark, data_dir):
 
 
 def lowercase(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw_posts(spark, data_dir).select(*KEY, _lowered(spark, data_dir).alias("lowered"))
+    return _posts(spark, data_dir).select(*KEY, _lowered(spark, data_dir).alias("lowered"))
 
 
 def split_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw_posts(spark, data_dir).select(
+    return _posts(spark, data_dir).select(
         *KEY, text.split_whitespace(_lowered(spark, data_dir)).alias("tokens")
     )
 
 
 def drop_links_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = text.split_whitespace(_lowered(spark, data_dir))
-    return read_raw_posts(spark, data_dir).select(
+    return _posts(spark, data_dir).select(
         *KEY, text.drop_links_mentions(tokens).alias("tokens")
     )
 
 
 def drop_empty_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw_posts(spark, data_dir).select(
+    return _posts(spark, data_dir).select(
         *KEY, text.cleaned_tokens(text.extract_text("value")).alias("tokens")
     )
 
 
 def join_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw_posts(spark, data_dir).select(
+    return _posts(spark, data_dir).select(
         *KEY, text.clean_sentence(text.extract_text("value")).alias("sentence")
     )
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.tuples import decoded_sentence, tuple_label
+from ..functions.tuples import TUPLE_LINE, decode_literal, strip_trailing_whitespace, tuple_literal
+from ..operators.partitioning import spread_narrow_scan
 from .tables import read_table
 
 
@@ -14,10 +15,19 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     """Add ``label`` and ``sentence`` decoded from ``value``; nulls when rejected.
 
     The line text is parsed, never evaluated: anything other than a 0/1 label
-    and exactly one string literal is rejected.
+    and exactly one string literal is rejected. The literal is extracted once
+    into its own column, so the line regex runs twice per row, not once per
+    use (Catalyst keeps a costly column that is used several times).
     """
-    return lines.withColumn("label", tuple_label("value")).withColumn(
-        "sentence", F.when(F.col("label").isNotNull(), decoded_sentence("value"))
+    with_lit = spread_narrow_scan(lines).withColumn("_lit", tuple_literal("value"))
+    label = F.when(
+        F.col("_lit") != "",
+        F.regexp_extract(strip_trailing_whitespace("value"), TUPLE_LINE, 1).cast("int"),
+    )
+    return (
+        with_lit.withColumn("label", label)
+        .withColumn("sentence", F.when(F.col("label").isNotNull(), decode_literal("_lit")))
+        .drop("_lit")
     )
 
 

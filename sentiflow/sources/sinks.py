@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.tuples import tuple_line
+from ..functions.tuples import tuple_line, writable
 
 
 def with_tuple_line(df: DataFrame, label: str = "label", sentence: str = "sentence") -> DataFrame:
@@ -19,17 +19,31 @@ def with_tuple_line(df: DataFrame, label: str = "label", sentence: str = "senten
     return df.withColumn("line", tuple_line(label, sentence))
 
 
-def unwritable(df: DataFrame) -> DataFrame:
-    """Rows whose line cannot be written, with a reason."""
-    return df.filter(F.col("line").isNull()).withColumn(
+def unwritable(df: DataFrame, label: str = "label", sentence: str = "sentence") -> DataFrame:
+    """Rows whose line cannot be written, with a reason.
+
+    Tests the cheap condition that makes ``line`` null rather than the
+    encoded line itself, so the encoder never runs inside the filter.
+    """
+    return df.filter(~writable(label, sentence)).withColumn(
         "reason",
         F.when(F.col("sentence").isNull(), F.lit("null_sentence")).otherwise(F.lit("bad_label")),
     )
 
 
-def write_tuple_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write the ``line`` column as text, one tuple literal per line."""
-    df.filter(F.col("line").isNotNull()).select("line").write.mode(mode).text(path)
+def write_tuple_text(
+    df: DataFrame,
+    path: str,
+    mode: str = "errorifexists",
+    label: str = "label",
+    sentence: str = "sentence",
+) -> None:
+    """Write the ``line`` column as text, one tuple literal per line.
+
+    Unwritable rows are skipped by their cheap condition, so the filter is
+    pushed below the encoder instead of running it twice.
+    """
+    df.filter(writable(label, sentence)).select("line").write.mode(mode).text(path)
 
 
 def write_scores(
