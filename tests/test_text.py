@@ -140,4 +140,18 @@ def test_cleaning_plans_have_no_python_udf(spark, sf001, plan):
     df = getattr(feed, plan)(spark, sf001)
     physical = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in physical and "ArrowEvalPython" not in physical
-    assert "Exchange" not in physical
+    # The only shuffle allowed is the round-robin spread of a narrow scan.
+    exchanges = [line for line in physical.splitlines() if "Exchange" in line]
+    assert all("RoundRobinPartitioning" in line for line in exchanges)
+    assert len(exchanges) <= 1
+
+
+def test_spread_narrow_scan_only_widens_narrow_inputs(spark):
+    from sentiflow.operators.partitioning import spread_narrow_scan
+
+    narrow = spark.range(100).coalesce(1)
+    spread = spread_narrow_scan(narrow, min_partitions=4)
+    assert spread.rdd.getNumPartitions() == 4
+    assert sorted(r.id for r in spread.collect()) == list(range(100))
+    wide = spark.range(100).repartition(6)
+    assert spread_narrow_scan(wide, min_partitions=4) is wide
