@@ -51,3 +51,22 @@ def rejected_posts(posts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return labelled.filter(F.col("reason").isNotNull()).select(
         "file_name", "line_no", *keep, "value", "reason"
     )
+
+
+def label_conflicts(posts: DataFrame) -> DataFrame:
+    """Post ids that accepted lines label both 0 and 1.
+
+    Returns ``post_id, lines, negatives, positives`` for every post id with
+    at least one accepted line of each label. Only the polarity is parsed,
+    not the text, and the counts are partial aggregates map-side, so a post
+    id repeated a million times is still one row per task in the shuffle.
+    """
+    labelled = with_label(posts).filter(reject_reason().isNull())
+    counts = labelled.groupBy(text.post_id("value").alias("post_id")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("label") == 0, F.lit(1))).alias("negatives"),
+        F.count(F.when(F.col("label") == 1, F.lit(1))).alias("positives"),
+    )
+    return counts.filter(
+        F.col("post_id").isNotNull() & (F.col("negatives") > 0) & (F.col("positives") > 0)
+    )

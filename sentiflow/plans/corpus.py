@@ -31,6 +31,15 @@ def scan_labeled_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
     return labeled.scan_labeled_tuples(spark, data_dir)
 
 
+def rejected_labeled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test lines that do not decode: split, file_name, line_no, value, reason."""
+    parts = [
+        labeled.rejected_lines(spark, data_dir, f"{split}_lines").withColumn("split", F.lit(split))
+        for split in ("train", "test")
+    ]
+    return parts[0].unionByName(parts[1]).select("split", "file_name", "line_no", "value", "reason")
+
+
 def labeled_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return labeled.labeled_frame(spark, data_dir)
 

@@ -76,6 +76,11 @@ def scan_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_files.scan_scores(spark, data_dir)
 
 
+def rejected_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score file lines that are not usable: file_name, line_no, value, reason."""
+    return score_files.rejected_score_lines(spark, data_dir)
+
+
 def roc_from_score_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """ROC curve for class 0 of each score file, written as a parquet table.
 

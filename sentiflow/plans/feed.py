@@ -80,6 +80,11 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.rejected_posts(read_raw_posts(spark, data_dir))
 
 
+def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post ids delivered with both labels: post_id, lines, negatives, positives."""
+    return cleaning.label_conflicts(read_raw_posts(spark, data_dir))
+
+
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_posts(spark, data_dir).agg(F.count(F.lit(1)).alias("rows"))
 
