@@ -49,3 +49,12 @@ def test_matches_brute_force_on_tables(spark, sf001):
     got = run_lookup(spark, words, entries)
     for i, w in enumerate(words):
         assert got[i] == brute(w, entries), (w, got[i], brute(w, entries))
+
+
+def test_lookup_plans_have_no_nested_loop_or_cartesian_join(spark, sf001):
+    from sentiflow.plans import lexicon
+
+    for job in (lexicon.inflection_lookup, lexicon.lexicon_hits_by_label):
+        physical = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "NestedLoopJoin" not in physical
+        assert "CartesianProduct" not in physical
