@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 HASH_BUCKET_BITS = 16
+# Copies of one repeated row are numbered in chunks of at most this many.
+COPY_CHUNK = 1 << 20
 
 
 def hash_key(seed: int, cols: Sequence[str], salt: str = "") -> Column:
@@ -53,30 +55,44 @@ def shuffle_positions(
     seed: int,
     position_col: str = "shuffle_pos",
     bits: int = HASH_BUCKET_BITS,
+    copy_chunk: int = COPY_CHUNK,
 ) -> DataFrame:
     """Number the rows 1..n in a pseudo-random order fixed by ``seed``.
 
     The order depends only on the row values and the seed, never on the
     partitioning. Identical rows are first collapsed with a count (partial
     aggregation map-side), so a row repeated millions of times is one row in
-    every shuffle; its copies then take consecutive positions. Adds
+    every shuffle. Its copies are then cut into chunks of at most
+    ``copy_chunk``, and the chunk number is part of the bucket key: rows are
+    ordered by (hash bucket, chunk) and then by hash key, so the chunks of a
+    row repeated by a third of the input fall into separate buckets, are
+    numbered by separate tasks and never expand into one huge array. Adds
     ``position_col`` and ``_total`` (n).
     """
     cols = df.columns
+    size = F.lit(int(copy_chunk))
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_mult"))
-    keyed = distinct.withColumn("_key", hash_key(seed, cols, "shuffle")).withColumn(
-        "_bucket", hash_bucket(F.col("_key"), bits)
+    keyed = (
+        distinct.withColumn("_key", hash_key(seed, cols, "shuffle"))
+        .withColumn("_bucket", hash_bucket(F.col("_key"), bits))
+        .withColumn("_chunk", F.explode(
+            F.when(F.col("_mult") > size, F.sequence(F.lit(0).cast("long"), F.floor((F.col("_mult") - 1) / size)))
+            .otherwise(F.array(F.lit(0).cast("long")))
+        ))
+        .withColumn("_copies", F.least(size, F.col("_mult") - F.col("_chunk") * size))
     )
-    offsets = bucket_offsets(keyed, ["_bucket"], [F.col("_bucket")], F.col("_mult"))
-    # At most 2**bits rows: a proven bound, so broadcasting it is safe.
-    joined = keyed.join(F.broadcast(offsets.select("_bucket", "_offset", "_total")), "_bucket")
-    within = Window.partitionBy("_bucket").orderBy("_key", *cols).rowsBetween(
+    buckets = ["_bucket", "_chunk"]
+    offsets = bucket_offsets(keyed, buckets, [F.col(b) for b in buckets], F.col("_copies"))
+    # Join without a hint: the offsets table has one row per (bucket, chunk),
+    # and adaptive execution broadcasts it after measuring its size.
+    joined = keyed.join(offsets.select(*buckets, "_offset", "_total"), buckets)
+    within = Window.partitionBy(*buckets).orderBy("_key", *cols).rowsBetween(
         Window.unboundedPreceding, 0
     )
-    start = F.col("_offset") + F.sum("_mult").over(within) - F.col("_mult") + 1
+    start = F.col("_offset") + F.sum("_copies").over(within) - F.col("_copies") + 1
     return joined.withColumn("_start", start).select(
         *cols,
-        F.explode(F.sequence(F.col("_start"), F.col("_start") + F.col("_mult") - 1)).alias(
+        F.explode(F.sequence(F.col("_start"), F.col("_start") + F.col("_copies") - 1)).alias(
             position_col
         ),
         "_total",

@@ -37,6 +37,23 @@ def test_repeated_rows_take_distinct_positions(spark):
     assert len(out) == 10
 
 
+def test_hot_rows_numbered_in_chunks(spark):
+    from sentiflow.operators.ordering import shuffle_positions
+
+    rows = [("f", 1, 0, "hot")] * 7 + [("f", 2, 1, "warm")] * 3 + [("f", i, 1, "x") for i in range(3, 9)]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, label int, sentence string")
+    for chunk in (1, 2, 3, 1 << 20):
+        out = shuffle_positions(df, seed=5, copy_chunk=chunk).collect()
+        assert sorted(r.shuffle_pos for r in out) == list(range(1, 17))
+        assert {r._total for r in out} == {16}
+        per_row = {}
+        for r in out:
+            per_row[r.sentence] = per_row.get(r.sentence, 0) + 1
+        assert per_row["hot"] == 7 and per_row["warm"] == 3
+        again = shuffle_positions(df.repartition(5), seed=5, copy_chunk=chunk).collect()
+        assert sorted(tuple(r) for r in again) == sorted(tuple(r) for r in out)
+
+
 def test_random_split_is_repeatable(spark):
     df = frame(spark, 2000)
     a = {r.line_no: r.split for r in sampling.random_split(df, 3).collect()}
