@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..config import ensure_checkpoint_dir
+
 DEFAULT_BUCKETS = 64
 EVALUATOR_BINS = 1000
 
@@ -50,9 +52,13 @@ def running_counts(
         counts = counts.withColumn("_all", F.lit(0))
         return running_counts(counts, ["_all"], buckets).drop("_all")
     fracs = [i / buckets for i in range(1, buckets)]
+    # The quantile sketch may merge differently if recomputed after an
+    # executor loss, so the small bounds table (one row per group) is
+    # checkpointed once: every task then buckets by the same bounds.
+    ensure_checkpoint_dir(counts.sparkSession)
     bounds = counts.groupBy(*g).agg(
         F.percentile_approx("score", fracs, 10000).alias("_bounds")
-    )
+    ).checkpoint()
     keyed = counts.join(bounds, g).withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b > F.col("score")))
     ).drop("_bounds")
