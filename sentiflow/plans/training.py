@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +15,14 @@ from ..operators import metrics, models, sampling, tuning, vocabulary
 from ..operators.cleaning import clean_posts
 from ..sources import labeled
 from ..sources.tables import read_raw_posts, read_table
+from . import corpus
 
 KEY = ("file_name", "line_no")
 SCORED = (*KEY, "label")
 DEFAULT_SMOOTHING = 1.0
 FM_SEED = 42
+# Runs fitted at the same time by text_classifier_fit.
+DEFAULT_FIT_PARALLELISM = 4
 
 
 def _train(spark, data_dir):
@@ -156,24 +161,34 @@ _FIT = T.StructType(
 )
 
 
-def text_classifier_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every submitted run; fit accepted ones and report test AUC."""
+def text_classifier_fit(
+    spark: SparkSession, data_dir: str, parallelism: int = DEFAULT_FIT_PARALLELISM
+) -> DataFrame:
+    """Validate every submitted run; fit accepted ones and report test AUC.
+
+    Feature widths of all runs come from one pass over the training lines
+    (``corpus.feature_width``); accepted runs are then fitted concurrently,
+    up to ``parallelism`` at a time, each fit a distributed MLlib job.
+    """
     settings = _settings(spark, data_dir)
+    specs = [tuning.RunSpec.from_row(r) for r in settings.orderBy("run_id").collect()]
+    widths = {r["run_id"]: r["width"] for r in corpus.feature_width(spark, data_dir).collect()}
     train = _train(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     test = _test(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    out = []
+
+    def fit_run(spec: tuning.RunSpec):
+        width = widths.get(spec.run_id)
+        reason = tuning.check_run(spec, width)
+        if reason is not None:
+            return (spec.run_id, False, reason, None)
+        value = spec.grid()[0][2]
+        rows = tuning.training_rows(spec, train)
+        auc = _exact_auc(_fit_and_score(rows, test, spec.settings(width, value), ("label",)))
+        return (spec.run_id, True, None, auc)
+
     try:
-        for row in settings.orderBy("run_id").collect():
-            spec = tuning.RunSpec.from_row(row)
-            width = tuning.feature_width(spec, train)
-            reason = tuning.check_run(spec, width)
-            if reason is not None:
-                out.append((spec.run_id, False, reason, None))
-                continue
-            value = spec.grid()[0][2]
-            rows = tuning.training_rows(spec, train)
-            auc = _exact_auc(_fit_and_score(rows, test, spec.settings(width, value), ("label",)))
-            out.append((spec.run_id, True, None, auc))
+        with ThreadPoolExecutor(max_workers=max(1, int(parallelism))) as pool:
+            out = list(pool.map(fit_run, specs))
     finally:
         train.unpersist()
         test.unpersist()
