@@ -30,3 +30,20 @@ def test_word_count_stream(spark, sf0001, scratch):
     assert got == {r.w: r["count"] for r in words.collect()}
     again = {r.word: r["count"] for r in streams.stream_word_frequency(spark, sf0001, out_dir=out).collect()}
     assert again == got
+
+
+def test_score_stream_equals_batch_scoring(spark, sf0001, scratch):
+    from sentiflow.plans import training
+
+    streamed = streams.stream_score_posts(spark, sf0001, out_dir=f"{scratch}/scored")
+    batch = training.score_new_posts(spark, sf0001)
+    cols = [c for c in batch.columns if c in streamed.columns]
+    assert {"file_name", "line_no", "raw0", "raw1", "prediction"} <= set(cols)
+
+    def rounded(df):
+        return sorted(
+            tuple(round(v, 9) if isinstance(v, float) else v for v in (r[c] for c in cols))
+            for r in df.collect()
+        )
+
+    assert rounded(streamed) == rounded(batch)
