@@ -44,16 +44,26 @@ def extract_polarity(value) -> Column:
     return F.when(ch.rlike("^[0-9]$"), ch.cast("int"))
 
 
-def post_id(value) -> Column:
-    """The post id: the second comma field without its enclosing double quotes.
+def unquoted_field(value, index: int) -> Column:
+    """Comma field ``index`` (0-based) without its enclosing double quotes.
 
-    Null when the line has no second field or the field is empty.
+    Null when the line has no such field or the field is empty.
     """
-    field = F.get(F.split(_col(value), ",", -1), 1)
+    field = F.get(F.split(_col(value), ",", -1), index)
     unquoted = F.regexp_replace(field, r'(?s)^"(.*)"\z', "$1")
     return F.nullif(unquoted, F.lit(""))
 
 
+def post_id(value) -> Column:
+    """The post id: the second comma field without its enclosing quotes."""
+    return unquoted_field(value, 1)
+
+
+def user_handle(value) -> Column:
+    """The user handle: the fifth comma field without its enclosing quotes."""
+    return unquoted_field(value, 4)
+
+
 def binarize_label(polarity) -> Column:
     """Class label: polarity divided by four, rounded down (null stays null)."""
     return F.floor(_col(polarity) / F.lit(4)).cast("int")

@@ -70,3 +70,20 @@ def label_conflicts(posts: DataFrame) -> DataFrame:
     return counts.filter(
         F.col("post_id").isNotNull() & (F.col("negatives") > 0) & (F.col("positives") > 0)
     )
+
+
+def user_activity(posts: DataFrame) -> DataFrame:
+    """Accepted lines per user handle, by label, and how many clean to ''.
+
+    Returns ``user, lines, negatives, positives, empty``; lines without a
+    handle field count under a null user. The counts are partial aggregates
+    map-side, so a handle that writes a tenth of the feed is combined before
+    the shuffle.
+    """
+    corpus = clean_posts(posts, keep=("value",))
+    return corpus.groupBy(text.user_handle("value").alias("user")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("label") == 0, F.lit(1))).alias("negatives"),
+        F.count(F.when(F.col("label") == 1, F.lit(1))).alias("positives"),
+        F.count(F.when(F.col("sentence") == "", F.lit(1))).alias("empty"),
+    )

@@ -85,6 +85,11 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.label_conflicts(read_raw_posts(spark, data_dir))
 
 
+def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted lines per user handle: user, lines, negatives, positives, empty."""
+    return cleaning.user_activity(read_raw_posts(spark, data_dir))
+
+
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_posts(spark, data_dir).agg(F.count(F.lit(1)).alias("rows"))
 
