@@ -64,6 +64,35 @@ def user_handle(value) -> Column:
     return unquoted_field(value, 4)
 
 
+# Creation time as written in the third field: "Sat Mar 02 14:05:11 UTC 2024".
+CREATED_AT = r"^[A-Za-z]{3} ([A-Za-z]{3}) ([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) UTC ([0-9]{4})$"
+
+
+def created_date(value) -> Column:
+    """The UTC calendar date of a post's creation time, or null if unreadable."""
+    field = unquoted_field(value, 2)
+
+    def part(i):
+        return F.regexp_extract(field, CREATED_AT, i)
+
+    day_text = F.concat_ws(" ", part(1), part(2), part(6))
+    return F.when(field.rlike(CREATED_AT), F.try_to_date(day_text, "MMM dd yyyy"))
+
+
+def created_epoch_seconds(value) -> Column:
+    """Seconds since 1970-01-01 UTC of a post's creation time, or null.
+
+    Computed from the written date and clock fields, so the session time zone
+    never shifts it. Hours above 23 or minutes and seconds above 59 are
+    unreadable.
+    """
+    field = unquoted_field(value, 2)
+    h, m, s = (F.regexp_extract(field, CREATED_AT, i).try_cast("long") for i in (3, 4, 5))
+    valid = (h <= 23) & (m <= 59) & (s <= 59)
+    seconds = F.unix_date(created_date(value)).cast("long") * 86400 + h * 3600 + m * 60 + s
+    return F.when(valid, seconds)
+
+
 def binarize_label(polarity) -> Column:
     """Class label: polarity divided by four, rounded down (null stays null)."""
     return F.floor(_col(polarity) / F.lit(4)).cast("int")

@@ -87,3 +87,27 @@ def user_activity(posts: DataFrame) -> DataFrame:
         F.count(F.when(F.col("label") == 1, F.lit(1))).alias("positives"),
         F.count(F.when(F.col("sentence") == "", F.lit(1))).alias("empty"),
     )
+
+
+LATE_AFTER_SECONDS = 3600
+
+
+def arrival_lag(posts: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per creation day: lines, late arrivals and arrival lag statistics.
+
+    Every raw line whose third field reads as a creation time counts,
+    repeats included. ``lag`` is received_at minus the creation time; a line
+    is late when it exceeds ``late_after`` seconds. Returns ``created_date,
+    lines, late, max_lag_seconds, mean_lag_seconds``; the aggregation is
+    partial map-side, so one busy day is combined before the shuffle.
+    """
+    lag_micros = F.unix_micros("received_at") - text.created_epoch_seconds("value") * 1_000_000
+    lagged = posts.select(
+        text.created_date("value").alias("created_date"), lag_micros.alias("_lag")
+    ).filter(F.col("_lag").isNotNull())
+    return lagged.groupBy("created_date").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("_lag") > F.lit(int(late_after) * 1_000_000), F.lit(1))).alias("late"),
+        (F.max("_lag") / F.lit(1e6)).alias("max_lag_seconds"),
+        (F.avg("_lag") / F.lit(1e6)).alias("mean_lag_seconds"),
+    )

@@ -90,6 +90,11 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.user_activity(read_raw_posts(spark, data_dir))
 
 
+def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per creation day: lines, late (over an hour), max and mean lag in seconds."""
+    return cleaning.arrival_lag(read_raw_posts(spark, data_dir).select("received_at", "value"))
+
+
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_posts(spark, data_dir).agg(F.count(F.lit(1)).alias("rows"))
 
