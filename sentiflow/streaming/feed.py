@@ -14,6 +14,8 @@ dropped for lateness: there is no event-time window, hence no watermark.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,11 +38,6 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
 def read_post_stream(spark: SparkSession, data_dir: str, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """The raw post feed as a stream (a folder of files or a single file)."""
     path = table_path(data_dir, "raw_posts")
@@ -85,23 +82,39 @@ def stream_clean_posts(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def _finished_attempts(spark: SparkSession, updates: str) -> list[str]:
+    """One finished attempt folder per micro-batch (the first, by name)."""
+    fs, pattern = _fs(spark, f"{updates}/batch_id=*/attempt=*/_SUCCESS")
+    found = fs.globStatus(pattern) or []
+    per_batch = {}
+    for status in found:
+        attempt = status.getPath().getParent()
+        batch = attempt.getParent().getName()
+        per_batch.setdefault(batch, []).append(attempt.toString())
+    return [sorted(paths)[0] for _, paths in sorted(per_batch.items())]
+
+
 def stream_word_frequency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running word counts over the cleaned feed; returns the latest counts.
 
     The count per word is streaming state (restored from the checkpoint on
     restart). Each micro-batch writes the words it changed, with their new
-    totals, to ``updates/batch_id=<n>``; the latest total per word is the
-    largest, because counts only grow.
+    totals, to a fresh ``updates/batch_id=<n>/attempt=<id>`` folder; a
+    replayed batch that already finished once is skipped, and an attempt
+    cut short leaves no ``_SUCCESS`` marker and is never read, so nothing is
+    ever deleted. The latest total per word is the largest, because counts
+    only grow.
     """
     base = out_dir or stable_dir(spark, "stream_word_frequency", table_path(data_dir, "raw_posts"))
+    updates = f"{base}/updates"
     stream = cleaning.clean_posts(read_post_stream(spark, data_dir))
     counts = stream.select(F.explode(space_words("sentence")).alias("word")).groupBy("word").count()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        target = f"{base}/updates/batch_id={batch_id}"
-        if _exists(spark, f"{target}/_SUCCESS"):
+        fs, done = _fs(spark, f"{updates}/batch_id={batch_id}/attempt=*/_SUCCESS")
+        if fs.globStatus(done):
             return
-        batch.write.mode("overwrite").parquet(target)
+        batch.write.parquet(f"{updates}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     query = (
         counts.writeStream.outputMode("update")
@@ -111,10 +124,11 @@ def stream_word_frequency(spark: SparkSession, data_dir: str, out_dir: str | Non
         .start()
     )
     _run_to_end(query)
-    if not _exists(spark, f"{base}/updates"):
+    attempts = _finished_attempts(spark, updates)
+    if not attempts:
         return spark.createDataFrame([], "word string, count bigint")
-    updates = spark.read.parquet(f"{base}/updates")
-    return updates.groupBy("word").agg(F.max("count").cast("long").alias("count"))
+    written = spark.read.option("basePath", updates).parquet(*attempts)
+    return written.groupBy("word").agg(F.max("count").cast("long").alias("count"))
 
 
 def stream_score_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
