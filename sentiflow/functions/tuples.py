@@ -59,6 +59,7 @@ def _col(c) -> Column:
 
 
 def strip_trailing_whitespace(value) -> Column:
+    """Remove trailing Unicode whitespace (stored lines may end in spaces or a carriage return)."""
     return F.regexp_replace(_col(value), WHITESPACE_CLASS + "+$", "")
 
 

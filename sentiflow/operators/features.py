@@ -73,6 +73,10 @@ def tfidf_pipeline(width: int) -> Pipeline:
 
 
 def fit_tfidf(train: DataFrame, width: int) -> PipelineModel:
+    """Fit tokenizer, hashed counts and IDF on the training rows only.
+
+    The fitted model is then applied to train and test alike.
+    """
     return tfidf_pipeline(width).fit(
         train.withColumn("sentence", F.coalesce(F.col("sentence"), F.lit("")))
     )

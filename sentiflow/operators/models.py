@@ -86,6 +86,7 @@ def _safe(df: DataFrame) -> DataFrame:
 
 
 def fit(train: DataFrame, s: ModelSettings) -> PipelineModel:
+    """Fit text to classifier (tokenize, hash or TF-IDF, model) on ``train`` with the given settings."""
     return text_classifier(s).fit(_safe(train))
 
 
@@ -108,4 +109,9 @@ def scored_columns(pred: DataFrame, keep: tuple[str, ...]) -> DataFrame:
 
 
 def score(model: PipelineModel, df: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Apply a fitted model to ``df``.
+
+    Keeps the ``keep`` columns and adds raw scores, probabilities and the
+    predicted class.
+    """
     return scored_columns(model.transform(_safe(df)), keep)

@@ -76,7 +76,10 @@ def shuffle_positions(
         distinct.withColumn("_key", hash_key(seed, cols, "shuffle"))
         .withColumn("_bucket", hash_bucket(F.col("_key"), bits))
         .withColumn("_chunk", F.explode(
-            F.when(F.col("_mult") > size, F.sequence(F.lit(0).cast("long"), F.floor((F.col("_mult") - 1) / size)))
+            F.when(
+                F.col("_mult") > size,
+                F.sequence(F.lit(0).cast("long"), F.floor((F.col("_mult") - 1) / size)),
+            )
             .otherwise(F.array(F.lit(0).cast("long")))
         ))
         .withColumn("_copies", F.least(size, F.col("_mult") - F.col("_chunk") * size))

@@ -110,6 +110,7 @@ def param_grid(run_settings: DataFrame) -> DataFrame:
 
 
 def load_run(spark: SparkSession, run_settings: DataFrame, run_id: int) -> RunSpec:
+    """The settings row ``run_id`` as a ``RunSpec``; an unknown run id is an error."""
     rows = run_settings.filter(F.col("run_id") == F.lit(int(run_id))).take(1)
     if not rows:
         raise ValueError(f"no run {run_id} in the run settings")

@@ -41,6 +41,7 @@ def rejected_labeled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labeled_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted train and test lines as one typed table with a stable ``row_id``."""
     return labeled.labeled_frame(spark, data_dir)
 
 
@@ -56,30 +57,37 @@ def limit_training_rows(spark: SparkSession, data_dir: str, n: int | None = None
 
 
 def explode_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per word of each training sentence (single-space split, empties kept)."""
     return vocabulary.explode_words(_train(spark, data_dir))
 
 
 def word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each word across the training sentences."""
     return vocabulary.word_frequency(_train(spark, data_dir))
 
 
 def vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct training words, as used to size features."""
     return vocabulary.vocabulary_size(_train(spark, data_dir))
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the training vocabulary in bounded memory."""
     return vocabulary.approx_vocabulary_size(_train(spark, data_dir))
 
 
 def words_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training words ranked by count, most frequent first, ties by word."""
     return vocabulary.words_by_frequency(_train(spark, data_dir))
 
 
 def top_words_by_label(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent non-empty training words within each label."""
     return vocabulary.top_words_by_label(_train(spark, data_dir), k)
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowercased training sentences split at every single whitespace character."""
     return feat.tokenize(_train(spark, data_dir)).select(*KEY, "words")
 
 
@@ -89,6 +97,7 @@ def hashing_tf(spark: SparkSession, data_dir: str, width: int = feat.DEFAULT_WID
 
 
 def idf_weights(spark: SparkSession, data_dir: str, width: int = DEFAULT_IDF_WIDTH) -> DataFrame:
+    """Inverse document frequency per hash bucket over the training sentences."""
     return feat.idf_table(_train(spark, data_dir), width)
 
 

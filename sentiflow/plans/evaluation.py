@@ -34,6 +34,7 @@ def _flat(df: DataFrame) -> list:
 
 
 def project_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluation columns of every prediction, vector elements as plain columns."""
     df = _predictions(spark, data_dir)
     return df.select("run_id", "row_no", "label", *_flat(df))
 
@@ -73,6 +74,7 @@ def roc_curve(spark: SparkSession, data_dir: str, k: int = 0) -> DataFrame:
 
 
 def scan_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable lines of the exported score files: file_name, line_no, label, score."""
     return score_files.scan_scores(spark, data_dir)
 
 

@@ -24,16 +24,19 @@ def scan_raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polarity digit of every raw line (null when unreadable)."""
     return read_raw_posts(spark, data_dir).select(
         *KEY, text.extract_polarity("value").alias("polarity")
     )
 
 
 def extract_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post text of every raw line: comma fields six onward joined by spaces."""
     return _posts(spark, data_dir).select(*KEY, text.extract_text("value").alias("text"))
 
 
 def binarize_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polarity digit and class label (polarity div 4) of every raw line."""
     return cleaning.with_label(read_raw_posts(spark, data_dir)).select(*KEY, "polarity", "label")
 
 
@@ -42,16 +45,19 @@ def _lowered(spark, data_dir):
 
 
 def lowercase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post text of every raw line with full Unicode lowercasing."""
     return _posts(spark, data_dir).select(*KEY, _lowered(spark, data_dir).alias("lowered"))
 
 
 def split_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowercased post text split on runs of Unicode whitespace."""
     return _posts(spark, data_dir).select(
         *KEY, text.split_whitespace(_lowered(spark, data_dir)).alias("tokens")
     )
 
 
 def drop_links_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens with those containing http or @ blanked in place."""
     tokens = text.split_whitespace(_lowered(spark, data_dir))
     return _posts(spark, data_dir).select(
         *KEY, text.drop_links_mentions(tokens).alias("tokens")
@@ -59,12 +65,14 @@ def drop_links_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_empty_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned tokens of every raw line with empty tokens removed."""
     return _posts(spark, data_dir).select(
         *KEY, text.cleaned_tokens(text.extract_text("value")).alias("tokens")
     )
 
 
 def join_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned sentence of every raw line: cleaned tokens joined by single spaces."""
     return _posts(spark, data_dir).select(
         *KEY, text.clean_sentence(text.extract_text("value")).alias("sentence")
     )
@@ -96,6 +104,7 @@ def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of landed raw lines."""
     return read_raw_posts(spark, data_dir).agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -117,6 +126,7 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffle_rows(spark: SparkSession, data_dir: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
+    """The cleaned corpus with ``shuffle_pos``, a permutation fixed by the seed."""
     corpus = clean_corpus(spark, data_dir)
     return sampling.shuffle_rows(corpus, seed).select(
         "file_name", "line_no", "label", "sentence", "shuffle_pos"

@@ -12,19 +12,23 @@ from ..sources.tables import read_table
 
 
 def scan_word_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word list entries in list order, trimmed of surrounding whitespace."""
     return word_list.scan_word_list(spark, data_dir)
 
 
 def strip_non_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word list entries cut to the span from first to last letter."""
     return word_list.strip_word_list(spark, data_dir)
 
 
 def is_inflection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word pair: is ``a`` the word ``b`` or ``b`` plus an inflection ending."""
     pairs = read_table(spark, data_dir, "word_pairs")
     return pairs.select("pair_id", text.is_inflection("a", "b").alias("is_inflection"))
 
 
 def same_word(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word pair: is either word an inflection of the other."""
     pairs = read_table(spark, data_dir, "word_pairs")
     return pairs.select("pair_id", text.same_word("a", "b").alias("same"))
 

@@ -70,6 +70,7 @@ def naive_bayes_table(train: DataFrame, width: int, smoothing: float = DEFAULT_S
 
 
 def train_naive_bayes(spark: SparkSession, data_dir: str, smoothing: float = DEFAULT_SMOOTHING) -> DataFrame:
+    """Closed-form multinomial naive Bayes table fitted on hashed training counts."""
     train = _train(spark, data_dir)
     width = int(_vocab(train) * feat.HEADROOM)
     return naive_bayes_table(train, width, smoothing)
@@ -88,12 +89,14 @@ def predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear SVM (hinge loss, L2) on hashed counts; returns the scored test lines."""
     train, test = _train(spark, data_dir), _test(spark, data_dir)
     s = models.ModelSettings("SVM", int(_vocab(train) * feat.HEADROOM), reg_param=0.1, max_iter=2)
     return _fit_and_score(train, test, s)
 
 
 def train_factorization_machine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Second-order factorization machine on hashed counts; returns the scored test lines."""
     train, test = _train(spark, data_dir), _test(spark, data_dir)
     s = models.ModelSettings(
         "FMC", int(_vocab(train) * feat.HEADROOM), reg_param=0.1, max_iter=2, seed=FM_SEED
@@ -102,6 +105,7 @@ def train_factorization_machine(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed-forward perceptron on TF-IDF features; returns the scored test lines."""
     train, test = _train(spark, data_dir), _test(spark, data_dir)
     s = models.ModelSettings(
         "MLP", _vocab(train), max_iter=10, seed=123, step_size=0.1, block_size=512, hidden_layers=[6]
@@ -148,6 +152,7 @@ def _settings(spark, data_dir) -> DataFrame:
 
 
 def param_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuning candidates of every submitted run."""
     return tuning.param_grid(_settings(spark, data_dir))
 
 
@@ -209,11 +214,13 @@ def _tuned(spark, data_dir, run_id, idf_once=False, expected=None):
 
 
 def cross_validate(spark: SparkSession, data_dir: str, run_id: int = 11) -> DataFrame:
+    """Held-out AUC of every candidate on every fold of one run."""
     spec, _, _, folds = _tuned(spark, data_dir, run_id)
     return folds.select(F.lit(spec.run_id).cast("long").alias("run_id"), "grid_pos", "fold", "auc")
 
 
 def cross_validate_features(spark: SparkSession, data_dir: str, run_id: int = 16) -> DataFrame:
+    """Fold AUCs of the perceptron run with TF-IDF fitted once, outside the folds."""
     spec, _, _, folds = _tuned(spark, data_dir, run_id, idf_once=True)
     return folds.select(F.lit(spec.run_id).cast("long").alias("run_id"), "grid_pos", "fold", "auc")
 
@@ -227,11 +234,13 @@ def _metrics_table(spark, spec, folds) -> DataFrame:
 
 
 def cv_metrics(spark: SparkSession, data_dir: str, run_id: int = 11) -> DataFrame:
+    """Mean validation AUC of each candidate of one run, in grid order."""
     spec, _, _, folds = _tuned(spark, data_dir, run_id)
     return _metrics_table(spark, spec, folds).select("run_id", "grid_pos", "value", "avg_auc")
 
 
 def best_params(spark: SparkSession, data_dir: str, run_id: int = 11) -> DataFrame:
+    """The candidate with the highest mean validation AUC (earliest wins a tie)."""
     spec, _, _, folds = _tuned(spark, data_dir, run_id)
     table = _metrics_table(spark, spec, folds)
     return table.orderBy(F.desc_nulls_last("avg_auc"), "grid_pos").limit(1)
@@ -257,16 +266,20 @@ def _tune_evaluate(spark, data_dir, run_id, expected, idf_once=False, out_dir=No
 
 
 def tune_evaluate_svm(spark: SparkSession, data_dir: str, run_id: int = 11) -> DataFrame:
+    """Tune the SVM run by cross-validated AUC, refit the best, report held-out AUC."""
     return _tune_evaluate(spark, data_dir, run_id, "SVM")
 
 
 def tune_evaluate_fm(spark: SparkSession, data_dir: str, run_id: int = 13) -> DataFrame:
+    """Tune the factorization machine run, refit the best, report held-out AUC."""
     return _tune_evaluate(spark, data_dir, run_id, "FMC")
 
 
 def tune_evaluate_nb(spark: SparkSession, data_dir: str, run_id: int = 15) -> DataFrame:
+    """Tune naive Bayes smoothing, refit the best, report held-out AUC."""
     return _tune_evaluate(spark, data_dir, run_id, "NB")
 
 
 def tune_evaluate_mlp(spark: SparkSession, data_dir: str, run_id: int = 16) -> DataFrame:
+    """Cross-validate the perceptron on TF-IDF features and report held-out AUC."""
     return _tune_evaluate(spark, data_dir, run_id, "MLP", idf_once=True)
