@@ -44,25 +44,30 @@ def approx_vocabulary_size(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def words_by_frequency(df: DataFrame, chunk_chars: int = 2) -> DataFrame:
+def words_by_frequency(df: DataFrame) -> DataFrame:
     """``word, count, rank``: 1-based rank by count desc, then word (code points).
 
-    Ranks come from offsets over (count, word prefix) buckets, which are
-    contiguous in the rank order, so no single task sorts the vocabulary.
-    Spark compares strings by UTF-8 bytes, which is code-point order.
+    (count, word) is unique, so a range partition on it splits the
+    vocabulary evenly however skewed the counts are; each partition is
+    sorted locally and numbered by position, and only the small table of
+    per-partition sizes is ranked to give each partition its offset. No task
+    ever sorts the whole vocabulary, and no bucket can grow hot. Spark
+    compares strings by UTF-8 bytes, which is code-point order.
     """
-    counts = word_frequency(df).withColumn("_prefix", F.substring("word", 1, chunk_chars))
-    buckets = counts.groupBy("count", "_prefix").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(F.desc("count"), "_prefix").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = buckets.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    within = Window.partitionBy("count", "_prefix").orderBy("word")
-    return (
-        counts.join(offsets, ["count", "_prefix"])
-        .select(
-            "word",
-            "count",
-            (F.col("_offset") + F.row_number().over(within)).cast("long").alias("rank"),
-        )
+    order = [F.desc("count"), F.asc("word")]
+    ranged = word_frequency(df).repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
+        "_id", F.monotonically_increasing_id()
+    )
+    # monotonically_increasing_id puts the partition index in the upper bits
+    # and the row's position in the partition in the lower 33 bits.
+    within = F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33) + 1
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One row per partition of the range shuffle: a proven bound, so broadcast.
+    return numbered.join(F.broadcast(offsets), "_part").select(
+        "word", "count", (F.col("_offset") + within).cast("long").alias("rank")
     )
 
 
