@@ -79,3 +79,28 @@ def test_roc_rates_never_decrease_and_end_at_one(spark):
     assert curve[0][1:] == (0.0, 0.0) and curve[-1][1:] == (1.0, 1.0)
     # No kept interior point lies on a straight step continuation.
     assert len(curve) <= 102
+
+
+def test_binned_auc_matches_the_default_evaluator(spark, data_root):
+    import os
+
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.functions import array_to_vector
+
+    from sentiflow.plans import evaluation
+    from sentiflow.sources.tables import read_table
+
+    data_dir = os.path.join(data_root, "sf0.1")
+    got = {r.run_id: r.auc for r in evaluation.binned_auc(spark, data_dir).collect()}
+    preds = read_table(spark, data_dir, "predictions")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="raw", labelCol="y")
+    checked = 0
+    for run_id in sorted(got):
+        run = preds.filter(F.col("run_id") == run_id).select(
+            array_to_vector("raw_prediction").alias("raw"), F.col("label").cast("double").alias("y")
+        )
+        if run.select("y").distinct().count() < 2:
+            continue
+        assert abs(evaluator.evaluate(run) - got[run_id]) < 1e-9, run_id
+        checked += 1
+    assert checked > 0
