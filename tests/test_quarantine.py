@@ -73,3 +73,16 @@ def test_score_quarantine_and_usable_lines_cover_all_data_lines(spark, data_root
     usable = evaluation.scan_scores(spark, data_dir).count()
     rejected = evaluation.rejected_score_lines(spark, data_dir).count()
     assert usable + rejected == data_lines
+
+
+def test_labeled_frame_row_ids_are_unique_and_stable(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    first = {(r.split, r.file_name, r.line_no): r.row_id for r in corpus.labeled_frame(spark, data_dir).collect()}
+    assert len(set(first.values())) == len(first)
+    assert all(row_id & 0xFFFFFFFF == line_no for (_, _, line_no), row_id in first.items())
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        again = {(r.split, r.file_name, r.line_no): r.row_id for r in corpus.labeled_frame(spark, data_dir).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert again == first
