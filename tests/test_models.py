@@ -44,3 +44,14 @@ def test_unknown_classifier_is_rejected():
 
     with pytest.raises(ValueError):
         models.classifier_stage(models.ModelSettings("LR", 10))
+
+
+def test_svm_and_perceptron_beat_chance_on_held_out_lines(spark, sf001):
+    from sentiflow.operators import metrics
+    from sentiflow.plans import training
+
+    for job in (training.train_linear_svm, training.train_mlp):
+        scored = job(spark, sf001)
+        counts = metrics.score_counts(scored, [], F.col("raw1"), F.col("label") == 1)
+        auc = metrics.auc_from_counts(counts, []).first()["auc"]
+        assert auc > 0.7, (job.__name__, auc)
