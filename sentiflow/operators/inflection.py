@@ -52,3 +52,26 @@ def lookup(words: DataFrame, word_list: DataFrame, id_col: str, word_col: str) -
     )
     hits = keys.join(index, "key", "left")
     return hits.groupBy(id_col).agg(F.min_by("entry", "pos").alias("match"))
+
+
+def matched_counts(
+    counts: DataFrame, word_list: DataFrame, word_col: str, group_cols, count_col: str
+) -> DataFrame:
+    """Counted words mapped to their first matching list entry.
+
+    ``counts`` holds one row per (``word_col``, ``*group_cols``) with a
+    count; returns ``entry, *group_cols, count_col`` summed over the words
+    that match each entry. Words are looked up straight from the count rows,
+    so no separate distinct-word table is built and joined back, and words
+    without a match drop out at the join.
+    """
+    g = list(group_cols)
+    index = _maybe_broadcast(entry_index(word_list))
+    keyed = counts.select(
+        word_col, *g, count_col,
+        F.explode(inflection_keys(normalize_word(F.col(word_col)))).alias("key"),
+    )
+    best = keyed.join(index, "key").groupBy(word_col, *g).agg(
+        F.min_by("entry", "pos").alias("entry"), F.max(count_col).alias(count_col)
+    )
+    return best.groupBy("entry", *g).agg(F.sum(count_col).cast("long").alias(count_col))

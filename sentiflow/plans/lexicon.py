@@ -44,18 +44,12 @@ def lexicon_hits_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of training words per matched list entry and label.
 
     Occurrences are counted per (word, label) first, so each distinct word is
-    looked up once however often it occurs.
+    looked up once per label however often it occurs.
     """
     train = labeled.labeled_lines(spark, data_dir, "train_lines")
     words = train.select("label", F.explode(text.space_words("sentence")).alias("word")).filter(
         F.col("word") != ""
     )
     counts = words.groupBy("word", "label").agg(F.count(F.lit(1)).alias("hits"))
-    distinct = counts.select("word").distinct()
     entries = read_table(spark, data_dir, "word_list")
-    matched = inflection.lookup(distinct, entries, "word", "word").filter(F.col("match").isNotNull())
-    return (
-        counts.join(matched, "word")
-        .groupBy(F.col("match").alias("entry"), "label")
-        .agg(F.sum("hits").cast("long").alias("hits"))
-    )
+    return inflection.matched_counts(counts, entries, "word", ["label"], "hits")
