@@ -1,6 +1,7 @@
 """Whole-table jobs against plain-Python versions of the same rules."""
 
 import ast
+import math
 import os
 import re
 from collections import Counter
@@ -128,3 +129,89 @@ def test_lexicon_hits_match_brute_force(spark, sf0001):
                 expected[(cache[word], r.label)] += 1
     got = {(r.entry, r.label): r.hits for r in lexicon.lexicon_hits_by_label(spark, sf0001).collect()}
     assert got == dict(expected)
+
+
+def murmur3_32(data: bytes, seed: int = 42) -> int:
+    """MurmurHash3 x86 32-bit of ``data``, as a signed 32-bit integer."""
+    c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
+
+    def mix(k):
+        k = (k * c1) & mask
+        k = ((k << 15) | (k >> 17)) & mask
+        return (k * c2) & mask
+
+    h = seed & mask
+    n = len(data)
+    for i in range(n // 4):
+        h ^= mix(int.from_bytes(data[4 * i: 4 * i + 4], "little"))
+        h = ((h << 13) | (h >> 19)) & mask
+        h = (h * 5 + 0xE6546B64) & mask
+    tail = data[n - n % 4:]
+    if tail:
+        h ^= mix(int.from_bytes(tail, "little"))
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & mask
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & mask
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def py_words(sentence):
+    """Lowercase and split at each [ \\t\\n\\x0b\\f\\r]; trailing empty strings dropped.
+
+    As with Java's split, an empty sentence is the one word ''.
+    """
+    if sentence == "":
+        return [""]
+    words = re.split(r"[ \t\n\x0b\f\r]", sentence.lower())
+    while words and words[-1] == "":
+        words.pop()
+    return words
+
+
+def py_bucket(word, width):
+    return murmur3_32(word.encode("utf-8")) % width
+
+
+def test_hashed_counts_and_idf_match_python_hashing(spark, data_root):
+    assert sorted(py_bucket(w, 463857) for w in py_words("i love the rain")) == [10264, 77471, 109727, 161108]
+    assert sorted(py_bucket(w, 463857) for w in py_words("good morning")) == [2033, 15870]
+
+    data_dir = os.path.join(data_root, "odd")
+    train = [(r.file_name, r.line_no, r.sentence) for r in labeled.labeled_lines(spark, data_dir, "train_lines").collect()]
+    width = 463857
+    expected = Counter()
+    for f, n, sentence in train:
+        for w in py_words(sentence):
+            expected[(f, n, py_bucket(w, width))] += 1
+    got = {(r.file_name, r.line_no, r.idx): r.tf for r in corpus.hashing_tf(spark, data_dir, width).collect()}
+    assert got == {k: float(v) for k, v in expected.items()}
+
+    small = 4096
+    df = Counter()
+    for _, _, sentence in train:
+        for b in {py_bucket(w, small) for w in py_words(sentence)}:
+            df[b] += 1
+    m = len(train)
+    idf = {r.idx: (r.df, r.idf) for r in corpus.idf_weights(spark, data_dir, small).collect()}
+    assert len(idf) == small
+    for b in range(small):
+        assert idf[b][0] == df.get(b, 0)
+        assert abs(idf[b][1] - math.log((m + 1) / (df.get(b, 0) + 1))) < 1e-12
+
+
+def test_hash_bucket_collisions_match_python_hashing(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    sentences = [r.sentence for r in labeled.labeled_lines(spark, data_dir, "train_lines").collect()]
+    vocabulary = len({w for s in sentences for w in s.split(" ")})
+    width = int(vocabulary * 1.1)
+    occurrences = Counter(w for s in sentences for w in py_words(s))
+    per_bucket = {}
+    for word, n in occurrences.items():
+        words, total = per_bucket.get(py_bucket(word, width), (0, 0))
+        per_bucket[py_bucket(word, width)] = (words + 1, total + n)
+    expected = {b: v for b, v in per_bucket.items() if v[0] >= 2}
+    got = {r.idx: (r.words, r.occurrences) for r in corpus.hash_bucket_collisions(spark, data_dir).collect()}
+    assert got == expected and len(got) > 0
