@@ -215,3 +215,27 @@ def test_hash_bucket_collisions_match_python_hashing(spark, data_root):
     expected = {b: v for b, v in per_bucket.items() if v[0] >= 2}
     got = {r.idx: (r.words, r.occurrences) for r in corpus.hash_bucket_collisions(spark, data_dir).collect()}
     assert got == expected and len(got) > 0
+
+
+def test_tfidf_uses_training_idf_for_both_sides(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    width = 4096
+    sides = {
+        split: [(r.file_name, r.line_no, r.sentence) for r in labeled.labeled_lines(spark, data_dir, f"{split}_lines").collect()]
+        for split in ("train", "test")
+    }
+    df = Counter()
+    for _, _, sentence in sides["train"]:
+        for b in {py_bucket(w, width) for w in py_words(sentence)}:
+            df[b] += 1
+    m = len(sides["train"])
+    expected = {}
+    for split, rows in sides.items():
+        for f, n, sentence in rows:
+            tf = Counter(py_bucket(w, width) for w in py_words(sentence))
+            for b, count in tf.items():
+                key = (split, f, n, b)
+                expected[key] = expected.get(key, 0.0) + count * math.log((m + 1) / (df.get(b, 0) + 1))
+    got = {(r.split, r.file_name, r.line_no, r.idx): r.value for r in corpus.tfidf_features(spark, data_dir, width).collect()}
+    assert got.keys() == expected.keys()
+    assert all(abs(got[k] - v) < 1e-9 for k, v in expected.items())
