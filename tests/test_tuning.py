@@ -3,7 +3,7 @@
 from collections import defaultdict
 
 from sentiflow.operators.tuning import pick_best
-from sentiflow.plans import training
+from sentiflow.plans import corpus, training
 
 
 def test_pick_best_takes_the_earliest_of_tied_candidates():
@@ -25,3 +25,30 @@ def test_cv_metrics_are_fold_means_and_best_params_is_their_argmax(spark, sf0001
     best = training.best_params(spark, sf0001, run_id=12).collect()
     assert len(best) == 1
     assert best[0].grid_pos == pick_best(list(metrics.items()))
+
+
+def test_text_classifier_fit_accepts_and_rejects_runs_by_their_settings(spark, sf0001):
+    import os
+
+    import pandas as pd
+
+    settings = pd.read_parquet(os.path.join(sf0001, "run_settings.parquet"))
+    widths = {r.run_id: r.width for r in corpus.feature_width(spark, sf0001).collect()}
+    got = {r.run_id: r for r in training.text_classifier_fit(spark, sf0001).collect()}
+    assert set(got) == set(int(x) for x in settings["run_id"])
+    for _, s in settings.iterrows():
+        run_id = int(s.run_id)
+        if s.classifier not in ("SVM", "FMC", "NB", "MLP"):
+            reason = "unknown classifier"
+        elif widths[run_id] is None:
+            reason = "bad width"
+        elif s.classifier != "MLP" and (s.reg_params is None or len(s.reg_params) == 0 or min(s.reg_params) < 0):
+            reason = "bad grid"
+        else:
+            reason = None
+        row = got[run_id]
+        assert (row.accepted, row.reason) == (reason is None, reason), run_id
+        if reason is None:
+            assert row.test_auc is not None and 0.0 <= row.test_auc <= 1.0
+        else:
+            assert row.test_auc is None
