@@ -26,6 +26,8 @@ from ..sources import labeled
 from ..sources.tables import RAW_POSTS
 
 MAX_FILES_PER_TRIGGER = 64
+# Layout of the word-count update folders: batch_id=<n>/attempt=<id>.
+UPDATES_LAYOUT = "batch-attempts"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -105,7 +107,11 @@ def stream_word_frequency(spark: SparkSession, data_dir: str, out_dir: str | Non
     ever deleted. The latest total per word is the largest, because counts
     only grow.
     """
-    base = out_dir or stable_dir(spark, "stream_word_frequency", table_path(data_dir, "raw_posts"))
+    # The state folder is keyed by the output layout as well as the source,
+    # so state written in another layout is never resumed and misread.
+    base = out_dir or stable_dir(
+        spark, "stream_word_frequency", f"{table_path(data_dir, 'raw_posts')}|{UPDATES_LAYOUT}"
+    )
     updates = f"{base}/updates"
     stream = cleaning.clean_posts(read_post_stream(spark, data_dir))
     counts = stream.select(F.explode(space_words("sentence")).alias("word")).groupBy("word").count()
