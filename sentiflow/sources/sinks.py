@@ -25,9 +25,10 @@ def unwritable(df: DataFrame, label: str = "label", sentence: str = "sentence")
     Tests the cheap condition that makes ``line`` null rather than the
     encoded line itself, so the encoder never runs inside the filter.
     """
-    return df.filter(~writable(label, sentence)).withColumn(
+    ok = F.coalesce(writable(label, sentence), F.lit(False))
+    return df.filter(~ok).withColumn(
         "reason",
-        F.when(F.col("sentence").isNull(), F.lit("null_sentence")).otherwise(F.lit("bad_label")),
+        F.when(F.col(sentence).isNull(), F.lit("null_sentence")).otherwise(F.lit("bad_label")),
     )
 
 

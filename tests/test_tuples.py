@@ -80,3 +80,14 @@ def test_stored_tables_round_trip(spark, sf001):
                         tuples.decoded_sentence("value").alias("s2"))
     assert back.filter((F.col("l2") != F.col("label")) | (F.col("s2") != F.col("sentence"))
                        | F.col("s2").isNull()).count() == 0
+
+
+def test_unwritable_rows_include_null_labels_and_sentences(spark):
+    from sentiflow.sources import sinks
+
+    rows = [(0, "ok"), (1, None), (None, "no label"), (2, "bad"), (None, None)]
+    df = sinks.with_tuple_line(spark.createDataFrame(rows, "label int, sentence string"))
+    got = sorted((r.label if r.label is not None else -1, r.reason) for r in sinks.unwritable(df).collect())
+    assert got == [(-1, "bad_label"), (-1, "null_sentence"), (1, "null_sentence"), (2, "bad_label")]
+    written = [r.line for r in df.collect() if r.line is not None]
+    assert written == ["(0, 'ok')"]
