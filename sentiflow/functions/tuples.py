@@ -174,5 +174,6 @@ def tuple_line(label, sentence) -> Column:
     """``(label, 'sentence')`` in canonical tuple-literal text; null if unwritable."""
     label, sentence = _col(label), _col(sentence)
     return F.when(
-        writable(label, sentence), F.concat(F.lit("("), label.cast("string"), F.lit(", "), quoted_string(sentence), F.lit(")"))
+        writable(label, sentence),
+        F.concat(F.lit("("), label.cast("string"), F.lit(", "), quoted_string(sentence), F.lit(")")),
     )
