@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.functions import tuples
 
+# Made-up stored lines, not real corpus text.
 GOOD_LINES = [
     "(1, 'good day')",
     '(0, "can\'t sleep")',
@@ -35,6 +36,7 @@ def test_good_lines_decode_and_round_trip(spark):
 
 
 def test_rejected_lines(spark):
+    # Deliberately malformed lines, made up for the test.
     bad = [
         "",
         "(1, str(2))",
@@ -85,6 +87,7 @@ def test_stored_tables_round_trip(spark, sf001):
 def test_unwritable_rows_include_null_labels_and_sentences(spark):
     from sentiflow.sources import sinks
 
+    # Made-up pairs, including ones that cannot be written.
     rows = [(0, "ok"), (1, None), (None, "no label"), (2, "bad"), (None, None)]
     df = sinks.with_tuple_line(spark.createDataFrame(rows, "label int, sentence string"))
     got = sorted((r.label if r.label is not None else -1, r.reason) for r in sinks.unwritable(df).collect())
