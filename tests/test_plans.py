@@ -29,3 +29,40 @@ def test_word_counts_combine_before_the_shuffle(spark, sf001):
 def test_word_list_index_is_broadcast_after_its_size_check(spark, sf001):
     plan = physical(lexicon.inflection_lookup(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def _nodes(plan):
+    """All physical plan nodes, looking through adaptive and query-stage wrappers."""
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return _nodes(plan.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return [plan] + _nodes(plan.plan())
+    out = [plan]
+    children = plan.children()
+    for i in range(children.size()):
+        out.extend(_nodes(children.apply(i)))
+    return out
+
+
+def _rows_out(plan):
+    """numOutputRows of the first node at or below ``plan`` that counts rows."""
+    for node in _nodes(plan):
+        metric = node.metrics().get("numOutputRows")
+        if metric.isDefined():
+            return metric.get().value()
+    return None
+
+
+def test_ranking_windows_without_partitioning_see_only_partition_sizes(spark, sf001):
+    df = corpus.words_by_frequency(spark, sf001)
+    words = df.count()
+    df.collect()
+    unpartitioned = [
+        n for n in _nodes(df._jdf.queryExecution().executedPlan())
+        if n.getClass().getSimpleName() == "WindowExec" and n.partitionSpec().isEmpty()
+    ]
+    assert unpartitioned
+    for node in unpartitioned:
+        rows_in = _rows_out(node.child())
+        assert rows_in is not None and rows_in <= 64 < words
