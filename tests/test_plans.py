@@ -82,3 +82,19 @@ def test_split_windows_without_partitioning_see_only_bucket_counts(spark, data_r
     for node in unpartitioned:
         rows_in = _rows_out(node.child())
         assert rows_in is not None and rows_in <= 1 << 16 < rows
+
+
+def test_file_order_windows_without_partitioning_see_only_chunk_counts(spark, data_root):
+    import os
+
+    df = corpus.limit_training_rows(spark, os.path.join(data_root, "sf0.1"))
+    rows = df.count()
+    df.collect()
+    unpartitioned = [
+        n for n in _nodes(df._jdf.queryExecution().executedPlan())
+        if n.getClass().getSimpleName() == "WindowExec" and n.partitionSpec().isEmpty()
+    ]
+    assert unpartitioned
+    for node in unpartitioned:
+        rows_in = _rows_out(node.child())
+        assert rows_in is not None and rows_in * 100 < rows
