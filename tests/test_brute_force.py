@@ -239,3 +239,14 @@ def test_tfidf_uses_training_idf_for_both_sides(spark, data_root):
     got = {(r.split, r.file_name, r.line_no, r.idx): r.value for r in corpus.tfidf_features(spark, data_dir, width).collect()}
     assert got.keys() == expected.keys()
     assert all(abs(got[k] - v) < 1e-9 for k, v in expected.items())
+
+
+def test_words_counts_and_vocabulary_match_python_split(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    train = [(r.file_name, r.line_no, r.sentence) for r in labeled.labeled_lines(spark, data_dir, "train_lines").collect()]
+    exploded = Counter((f, n, i, w) for f, n, s in train for i, w in enumerate(s.split(" ")))
+    got = Counter(tuple(r) for r in corpus.explode_words(spark, data_dir).collect())
+    assert got == exploded
+    counts = Counter(w for f, n, s in train for w in s.split(" "))
+    assert {r.word: r["count"] for r in corpus.word_frequency(spark, data_dir).collect()} == dict(counts)
+    assert corpus.vocabulary_size(spark, data_dir).first()[0] == len(counts)
