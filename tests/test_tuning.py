@@ -52,3 +52,12 @@ def test_text_classifier_fit_accepts_and_rejects_runs_by_their_settings(spark, s
             assert row.test_auc is not None and 0.0 <= row.test_auc <= 1.0
         else:
             assert row.test_auc is None
+
+
+def test_perceptron_tuning_scores_its_single_candidate(spark, sf0001):
+    folds = training.cross_validate_features(spark, sf0001).collect()
+    assert sorted((r.grid_pos, r.fold) for r in folds) == [(0, 0), (0, 1)]
+    assert all(r.auc is None or 0.0 <= r.auc <= 1.0 for r in folds)
+    out = training.tune_evaluate_mlp(spark, sf0001).collect()
+    assert len(out) == 1 and out[0].best and out[0].param == "stepSize"
+    assert out[0].test_auc is not None and 0.0 <= out[0].test_auc <= 1.0
