@@ -61,3 +61,13 @@ def test_perceptron_tuning_scores_its_single_candidate(spark, sf0001):
     out = training.tune_evaluate_mlp(spark, sf0001).collect()
     assert len(out) == 1 and out[0].best and out[0].param == "stepSize"
     assert out[0].test_auc is not None and 0.0 <= out[0].test_auc <= 1.0
+
+
+def test_tuned_naive_bayes_marks_the_best_candidate(spark, sf0001):
+    rows = training.tune_evaluate_nb(spark, sf0001).collect()
+    assert sorted(r.grid_pos for r in rows) == [0, 1, 2]
+    assert all(r.param == "smoothing" for r in rows)
+    best = [r for r in rows if r.best]
+    assert len(best) == 1
+    assert best[0].grid_pos == pick_best([(r.grid_pos, r.avg_auc) for r in rows])
+    assert len({r.test_auc for r in rows}) == 1 and 0.0 <= rows[0].test_auc <= 1.0
