@@ -59,3 +59,17 @@ def test_sink_predictions_round_trip(spark, data_root, scratch):
     schema = "run_id bigint, row_no bigint, label int, raw0 double, raw1 double, prob0 double, prob1 double"
     back = spark.read.option("header", True).option("sep", " ").schema(schema).csv(out)
     assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in rows.collect())
+
+
+def test_sink_labeled_tuples_lines_decode_to_the_cleaned_corpus(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "odd")
+    out = os.path.join(scratch, "tuples")
+    rows = exports.sink_labeled_tuples(spark, data_dir, out_dir=out).collect()
+    written = _lines(os.path.join(out, "lines"))
+    assert Counter(written) == Counter(r.line for r in rows)
+    decoded = labeled.decode_lines(
+        spark.createDataFrame([("t", i, v) for i, v in enumerate(written)], "file_name string, line_no bigint, value string")
+    )
+    corpus = Counter((r.label, r.sentence) for r in feed.clean_corpus(spark, data_dir).collect())
+    assert Counter((r.label, r.sentence) for r in decoded.collect()) == corpus
+    assert spark.read.parquet(os.path.join(out, "unwritable")).count() == 0
