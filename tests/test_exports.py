@@ -73,3 +73,13 @@ def test_sink_labeled_tuples_lines_decode_to_the_cleaned_corpus(spark, data_root
     corpus = Counter((r.label, r.sentence) for r in feed.clean_corpus(spark, data_dir).collect())
     assert Counter((r.label, r.sentence) for r in decoded.collect()) == corpus
     assert spark.read.parquet(os.path.join(out, "unwritable")).count() == 0
+
+
+def test_roc_from_score_file_writes_curve_and_quarantine(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "odd")
+    out = os.path.join(scratch, "roc")
+    curve = evaluation.roc_from_score_file(spark, data_dir, out_dir=out)
+    assert curve.count() == spark.read.parquet(os.path.join(out, "curve")).count() > 0
+    rejected = spark.read.parquet(os.path.join(out, "rejected"))
+    expected = evaluation.rejected_score_lines(spark, data_dir)
+    assert Counter(tuple(r) for r in rejected.collect()) == Counter(tuple(r) for r in expected.collect())
