@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.llm.components import components
-from sentiflow.llm.store import documents, written
+from sentiflow.llm.store import documents, if_small, written
 from sentiflow.llm.textbytes import Hasher, mix, slices, words
 
 BAND_RATIO = 1.6
@@ -227,7 +227,7 @@ def _tiles(docs: DataFrame, families: DataFrame, width: int, percent: int) -> Da
                 ["doc_id", "family", "band", "size", "shingles"],
             )
 
-    texts = docs.select("doc_id", "text").join(families, "doc_id").dropDuplicates(["doc_id"])
+    texts = docs.select("doc_id", "text").join(if_small(families), "doc_id").dropDuplicates(["doc_id"])
     rows = written(texts.mapInArrow(run, "doc_id long, family long, band int, size long, shingles binary"), "shingle_tiles")
     blocks = F.greatest(F.ceil(F.count(F.lit(1)) / TILE_ROWS), F.ceil(F.sum("size") / TILE_SHINGLES))
     totals = rows.groupBy("family", "band").agg(blocks.cast("int").alias("blocks"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")

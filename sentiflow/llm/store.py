@@ -36,3 +36,15 @@ def with_fields(df: DataFrame, **added: str) -> T.StructType:
 def id_remainder(doc_id: str, modulus: int) -> Column:
     """crc32 of the id as text, modulo ``modulus``: a fold that any system can recompute."""
     return F.crc32(F.col(doc_id).cast("string")) % modulus
+
+
+# A side of a join with at most this many narrow rows is broadcast.
+BROADCAST_ROWS = 2_000_000
+
+
+def if_small(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a written, narrow table for broadcasting where its row count allows it.
+
+    A larger one is returned as it is, and Spark joins it by shuffling.
+    """
+    return F.broadcast(df) if df.count() <= most else df
