@@ -17,7 +17,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     their true size, from which Spark chooses the join strategy.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
