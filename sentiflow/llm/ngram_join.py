@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentiflow.llm.buckets import by_owner, joined, runs
 from sentiflow.llm.components import components
 from sentiflow.llm.store import documents, if_small, written
 from sentiflow.llm.textbytes import Hasher, mix, slices, words
@@ -28,6 +29,8 @@ from sentiflow.llm.textbytes import Hasher, mix, slices, words
 BAND_RATIO = 1.6
 # Tiles hold about this many documents and shingles at most.
 TILE_ROWS, TILE_SHINGLES = 1024, 1 << 20
+# Part keys that a task gathers before it passes them on.
+GATHER_KEYS = 1 << 21
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> list[np.ndarray]:
@@ -118,6 +121,56 @@ def set_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, whole binary, keys array<long>")
 
 
+def hub_edges(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct edges from each document to the smallest one with the same key, and where these stand."""
+    order = np.lexsort((docs, keys))
+    heads = np.r_[True, np.diff(keys[order].view(np.int64)) != 0] if len(keys) else np.zeros(0, bool)
+    first = order[heads]
+    hubs = np.repeat(docs[first], np.diff(np.r_[np.flatnonzero(heads), len(keys)]))
+    pairs = np.stack([docs[order], hubs], axis=1)
+    return *np.unique(pairs[pairs[:, 0] != hubs], axis=0).reshape(-1, 2).T, np.sort(first)
+
+
+def _agreeing(parts: DataFrame) -> DataFrame:
+    """Edges (a, b) that connect all documents of ``parts`` (doc_id, keys) that have a key in common.
+
+    Each task first connects the documents it reads and passes on one of them
+    for each key, so a key that very many documents share stays small.
+    """
+    buckets = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def dealt(keys: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
+            a, b, kept = hub_edges(keys, docs)
+            keys, docs = keys[kept], docs[kept]
+            bucket, (keys, docs) = by_owner((keys % np.uint64(buckets)).astype(np.int32), keys, docs)
+            near, edges = by_owner((a % buckets).astype(np.int32), np.stack([a, b], axis=1))
+            none = lambda n: [b""] * n
+            columns = (keys + none(len(near)), docs + none(len(near)), none(len(bucket)) + edges[0])
+            return pa.RecordBatch.from_arrays([pa.array(np.r_[bucket, near]), *(pa.array(c, pa.binary()) for c in columns)], ["bucket", "keys", "docs", "edges"])
+
+        keys, docs, held = [], [], 0
+        for batch in batches:
+            column = batch.column("keys")
+            keys.append(column.flatten().to_numpy().view(np.uint64))
+            docs.append(np.repeat(batch.column("doc_id").to_numpy(), np.diff(column.offsets.to_numpy())))
+            held += len(keys[-1])
+            if held >= GATHER_KEYS:
+                yield dealt(np.concatenate(keys), np.concatenate(docs))
+                keys, docs, held = [], [], 0
+        if held:
+            yield dealt(np.concatenate(keys), np.concatenate(docs))
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, held in runs(batches, "bucket"):
+            a, b, _ = hub_edges(joined(held, "keys", np.uint64), joined(held, "docs", np.int64))
+            near = joined(held, "edges", np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(np.r_[a, near[:, 0]]), pa.array(np.r_[b, near[:, 1]])], ["a", "b"])
+
+    dealt = parts.mapInArrow(deal, "bucket int, keys binary, docs binary, edges binary")
+    return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(meet, "a long, b long").distinct()
+
+
 def linked_rows(ids: np.ndarray, sets: list[np.ndarray], percent: int, half: np.ndarray) -> tuple[list[int], list[int]]:
     """Pairs of ids that connect all linked sets of a tile: a spanning forest of the links.
 
@@ -193,10 +246,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     """
     sets = written(set_keys(docs, width, percent), "shingle_keys")
     groups = sets.where("n_shingles > 0").groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
-    firsts = groups.where("first is not null").select(F.col("first").alias("doc_id")).distinct()
-    parts = sets.join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
-    hubs = parts.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("top")).where("hub < top").select("key", "hub")
-    stars = parts.join(hubs, "key").where("doc_id > hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
+    groups = written(groups, "shingle_groups")
+    firsts = groups.where("first is not null").select(F.col("first").alias("doc_id"))
+    stars = _agreeing(sets.join(if_small(firsts), "doc_id", "left_semi").select("doc_id", "keys"))
     families = components(stars).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "family")
     links = components(_tile_links(_tiles(docs, families, width, percent), width, percent))
 
