@@ -96,8 +96,11 @@ def _decode_piece(p: Column) -> Column:
     for esc, ch in _SIMPLE_ESCAPES.items():
         branch = branch.when(p == F.lit(esc), F.lit(ch))
     u32 = F.conv(F.substring(p, 3, 8), 16, 10).cast("long")
+    # Halves of a surrogate pair are no characters, and UTF-8 cannot hold them.
+    code = F.when((second == "u") & (n == 6), F.conv(F.substring(p, 3, 4), 16, 10).cast("long")).when((second == "U") & (n == 10), u32)
     return (
-        branch.when(
+        branch.when(code.between(0xD800, 0xDFFF), F.lit(None).cast("string"))
+        .when(
             (second == "x") & (n == 4),
             F.decode(F.unhex(F.concat(F.lit("00"), F.substring(p, 3, 2))), "UTF-16BE"),
         )

@@ -45,9 +45,9 @@ TUNED_PARAM = {"SVM": "regParam", "FMC": "regParam", "NB": "smoothing", "MLP": "
 def classifier_stage(s: ModelSettings):
     """The MLlib estimator for ``s.classifier``; ValueError for an unknown name."""
     if s.classifier == "SVM":
-        return LinearSVC(maxIter=s.max_iter or 2, regParam=s.reg_param)
+        return LinearSVC(maxIter=2 if s.max_iter is None else s.max_iter, regParam=s.reg_param)
     if s.classifier == "FMC":
-        fm = FMClassifier(maxIter=s.max_iter or 2, regParam=s.reg_param, solver="gd")
+        fm = FMClassifier(maxIter=2 if s.max_iter is None else s.max_iter, regParam=s.reg_param, solver="gd")
         if s.step_size is not None:
             fm.setStepSize(s.step_size)
         if s.seed is not None:
@@ -58,8 +58,8 @@ def classifier_stage(s: ModelSettings):
     if s.classifier == "MLP":
         mlp = MultilayerPerceptronClassifier(
             layers=[int(s.width), *[int(h) for h in s.hidden_layers], 2],
-            blockSize=s.block_size or 512,
-            maxIter=s.max_iter or 10,
+            blockSize=512 if s.block_size is None else s.block_size,
+            maxIter=10 if s.max_iter is None else s.max_iter,
             seed=int(s.seed) if s.seed is not None else 123,
             stepSize=s.step_size if s.step_size is not None else 0.1,
             solver="l-bfgs",

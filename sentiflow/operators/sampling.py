@@ -48,13 +48,14 @@ def random_split(
 ) -> DataFrame:
     """Add ``split`` by an independent draw per row: about ``fraction`` train.
 
-    A map-only operation (no shuffle), repeatable under the seed and
-    independent of partitioning, unlike ``DataFrame.randomSplit``.
+    Each copy of a repeated row draws for itself. Repeatable under the seed
+    and independent of partitioning, unlike ``DataFrame.randomSplit``.
     """
-    u = uniform_draw(seed, df.columns, "random_split")
-    return df.withColumn(
+    numbered = shuffle_positions(df, seed, "_copy").drop("_total")
+    u = uniform_draw(seed, ["_copy"], "random_split")
+    return numbered.withColumn(
         "split", F.when(u < F.lit(float(fraction)), F.lit("train")).otherwise(F.lit("test"))
-    )
+    ).drop("_copy")
 
 
 def assign_folds(df: DataFrame, k: int, seed: int = DEFAULT_SEED, col: str = "fold") -> DataFrame:

@@ -184,8 +184,11 @@ def cross_validate(
     rows then influence the weights); otherwise the perceptron's IDF is
     refitted inside every fold. AUC ranks by raw score 1, label 1 positive.
     """
+    if spec.folds is None or spec.folds < 2:
+        raise ValueError(f"cross-validation needs two folds or more, not {spec.folds}")
     spark = train.sparkSession
-    seed = fold_seed if fold_seed is not None else (spec.seed or DEFAULT_FOLD_SEED)
+    own_seed = DEFAULT_FOLD_SEED if spec.seed is None else spec.seed
+    seed = own_seed if fold_seed is None else fold_seed
     base = assign_folds(train.select("file_name", "line_no", "label", "sentence"), spec.folds, seed)
     feats = _hashed(base, width)
     idf_per_fit = spec.classifier == "MLP" and not idf_once

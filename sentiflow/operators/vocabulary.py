@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..config import ensure_checkpoint_dir
 from ..functions.text import space_words
 
 TOP_K_SHARDS = 64
@@ -52,13 +53,16 @@ def words_by_frequency(df: DataFrame) -> DataFrame:
     sorted locally and numbered by position, and only the small table of
     per-partition sizes is ranked to give each partition its offset. No task
     ever sorts the whole vocabulary, and no bucket can grow hot. Spark
-    compares strings by UTF-8 bytes, which is code-point order.
+    compares strings by UTF-8 bytes, which is code-point order. The numbered
+    rows are checkpointed, because the sizes and the ranks must come from the
+    same partitions, and a plan that runs twice may cut them differently.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     order = [F.desc("count"), F.asc("word")]
     ranged = word_frequency(df).repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_id", F.monotonically_increasing_id()
-    )
+    ).checkpoint()
     # monotonically_increasing_id puts the partition index in the upper bits
     # and the row's position in the partition in the lower 33 bits.
     within = F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33) + 1
