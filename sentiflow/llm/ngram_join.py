@@ -122,13 +122,27 @@ def set_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def hub_edges(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct edges from each document to the smallest one with the same key, and where these stand."""
+    """An edge from each document to the smallest one that shared keys lead to, and one entry to pass on for each key."""
     order = np.lexsort((docs, keys))
     heads = np.r_[True, np.diff(keys[order].view(np.int64)) != 0] if len(keys) else np.zeros(0, bool)
     first = order[heads]
     hubs = np.repeat(docs[first], np.diff(np.r_[np.flatnonzero(heads), len(keys)]))
-    pairs = np.stack([docs[order], hubs], axis=1)
-    return *np.unique(pairs[pairs[:, 0] != hubs], axis=0).reshape(-1, 2).T, np.sort(first)
+    return *smallest_reached(docs[order], hubs), np.sort(first)
+
+
+def smallest_reached(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges from every node to the smallest node that the edges (a, b) connect it with."""
+    nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    x, y = place[: len(a)], place[len(a) :]
+    label, before = np.arange(len(nodes)), None
+    while before is None or (label != before).any():
+        before = label.copy()
+        low = np.minimum(label[x], label[y])
+        np.minimum.at(label, x, low)
+        np.minimum.at(label, y, low)
+        label = label[label]
+    away = label != np.arange(len(nodes))
+    return nodes[away], nodes[label[away]]
 
 
 def _agreeing(parts: DataFrame) -> DataFrame:
@@ -165,7 +179,8 @@ def _agreeing(parts: DataFrame) -> DataFrame:
         for _, held in runs(batches, "bucket"):
             a, b, _ = hub_edges(joined(held, "keys", np.uint64), joined(held, "docs", np.int64))
             near = joined(held, "edges", np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(np.r_[a, near[:, 0]]), pa.array(np.r_[b, near[:, 1]])], ["a", "b"])
+            a, b = smallest_reached(np.r_[a, near[:, 0]], np.r_[b, near[:, 1]])
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     dealt = parts.mapInArrow(deal, "bucket int, keys binary, docs binary, edges binary")
     return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(meet, "a long, b long").distinct()
@@ -279,7 +294,7 @@ def _tiles(docs: DataFrame, families: DataFrame, width: int, percent: int) -> Da
                 ["doc_id", "family", "band", "size", "shingles"],
             )
 
-    texts = docs.select("doc_id", "text").join(if_small(families), "doc_id").dropDuplicates(["doc_id"])
+    texts = docs.select("doc_id", "text").join(if_small(families), "doc_id")
     rows = written(texts.mapInArrow(run, "doc_id long, family long, band int, size long, shingles binary"), "shingle_tiles")
     blocks = F.greatest(F.ceil(F.count(F.lit(1)) / TILE_ROWS), F.ceil(F.sum("size") / TILE_SHINGLES))
     totals = rows.groupBy("family", "band").agg(blocks.cast("int").alias("blocks"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
