@@ -295,10 +295,11 @@ def _tiles(docs: DataFrame, families: DataFrame, width: int, percent: int) -> Da
             )
 
     texts = docs.select("doc_id", "text").join(if_small(families), "doc_id")
-    rows = written(texts.mapInArrow(run, "doc_id long, family long, band int, size long, shingles binary"), "shingle_tiles")
+    # The shingles of these few documents are cheaper to compute twice than to store.
+    rows = texts.mapInArrow(run, "doc_id long, family long, band int, size long, shingles binary")
     blocks = F.greatest(F.ceil(F.count(F.lit(1)) / TILE_ROWS), F.ceil(F.sum("size") / TILE_SHINGLES))
-    totals = rows.groupBy("family", "band").agg(blocks.cast("int").alias("blocks"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    dealt = rows.join(totals, ["family", "band"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    totals = written(rows.groupBy("family", "band").agg(blocks.cast("int").alias("blocks"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "tile_blocks")
+    dealt = rows.join(if_small(totals), ["family", "band"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     return (
         dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
         .select("family", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id", (F.col("block") > F.col("other")).alias("side"), "shingles")
