@@ -6,8 +6,11 @@
    enough to compare documents that agree on a part. Sizes are banded, and the
    number of parts follows the band.
 3. Documents that agree on parts, directly or through others, are compared in
-   tiles of bounded size. Bitmaps of the sets bound each overlap from above,
-   and pairs that pass are verified on the sorted shingle arrays.
+   tiles of bounded size, first on small bitmaps of their sets, whose bit
+   counts bound each overlap from above. This sets apart documents that only
+   share a passage.
+4. What bitmaps still connect is compared in tiles again, now with the sorted
+   shingle arrays, which verify each pair.
 
 Nothing is sampled or capped: every pair above the threshold is connected.
 """
@@ -28,7 +31,9 @@ from sentiflow.llm.textbytes import Hasher, mix, slices, words
 
 BAND_RATIO = 1.6
 # Tiles hold about this many documents and shingles at most.
-TILE_ROWS, TILE_SHINGLES = 1024, 1 << 20
+TILE_ROWS, TILE_SHINGLES = 4096, 1 << 20
+# A set's bitmap takes at most a sixty-fourth of the space of its shingles.
+BITMAP_SHARE = 64
 # Part keys that a task gathers before it passes them on.
 GATHER_KEYS = 1 << 21
 
@@ -186,26 +191,31 @@ def _agreeing(parts: DataFrame) -> DataFrame:
     return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(meet, "a long, b long").distinct()
 
 
-def linked_rows(ids: np.ndarray, sets: list[np.ndarray], percent: int, half: np.ndarray) -> tuple[list[int], list[int]]:
-    """Pairs of ids that connect all linked sets of a tile: a spanning forest of the links.
+def bitmap(shingles: np.ndarray, largest: int) -> np.ndarray:
+    """Parities of the hashed shingles of a set, in as many bits as suit sets of up to ``largest`` shingles.
 
-    Parities of hashed bits differ in no more places than the sets have
-    shingles apart, so their bit count bounds the overlap from above. Pairs
-    already connected are not compared again. ``half`` marks the two sides of
-    a tile between two blocks; pairs within a block belong to its own tile
-    unless all rows are on one side.
+    The bitmaps of two sets differ in no more bits than the sets have shingles
+    apart, so their bit count bounds the overlap from above.
     """
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    ids, sets, half = ids[order], [sets[i] for i in order], half[order]
-    sizes = np.array([len(s) for s in sets])
-    bits = 1 << max(6, int(sizes.max() // 2).bit_length())
-    maps = np.zeros((len(sets), bits // 64), dtype=np.uint64)
-    for row, s in zip(maps, sets):
-        odd = np.flatnonzero(np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1)
-        np.bitwise_or.at(row, odd >> 6, np.uint64(1) << (odd & 63).astype(np.uint64))
+    bits = 1 << max(6, (largest // 2).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def linked_rows(ids: np.ndarray, sizes: np.ndarray, maps: np.ndarray, half: np.ndarray, percent: int, sets: list[np.ndarray] | None = None) -> tuple[list[int], list[int]]:
+    """Pairs of ids that connect all linked rows of a tile: a spanning forest of the links.
+
+    Rows are linked when their bitmaps allow for enough overlap and, where
+    ``sets`` are given, when these overlap enough. Pairs already connected are
+    not compared again. ``half`` marks the two sides of a tile between two
+    blocks; pairs within a block belong to its own tile unless all rows are on
+    one side.
+    """
+    order = np.argsort(sizes, kind="stable")
+    ids, sizes, maps, half = ids[order], sizes[order], maps[order], half[order]
     two_sided = half.any() and not half.all()
-    group, left, right = np.arange(len(sets)), [], []
-    for i in range(len(sets) - 1):
+    group, left, right = np.arange(len(ids)), [], []
+    for i in range(len(ids) - 1):
         last = int(np.searchsorted(sizes, sizes[i] * 100 // percent, "right"))
         near = np.arange(i + 1, last)
         near = near[group[near] != group[i]]
@@ -218,34 +228,39 @@ def linked_rows(ids: np.ndarray, sets: list[np.ndarray], percent: int, half: np.
         for j in near.tolist():
             if group[i] == group[j]:
                 continue
-            both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * both >= percent * (int(sizes[i]) + int(sizes[j]) - both):
-                group[group == group[j]] = group[i]
-                left.append(int(ids[i]))
-                right.append(int(ids[j]))
+            if sets is not None:
+                both = len(np.intersect1d(sets[order[i]], sets[order[j]], assume_unique=True))
+                if 100 * both < percent * (int(sizes[i]) + int(sizes[j]) - both):
+                    continue
+            group[group == group[j]] = group[i]
+            left.append(int(ids[i]))
+            right.append(int(ids[j]))
     return left, right
 
 
-def _tile_links(tiles: DataFrame, width: int, percent: int) -> DataFrame:
+def _tile_links(tiles: DataFrame, percent: int, exact: bool) -> DataFrame:
     """Links found in each tile; tiles arrive one after the other, sorted by their key."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, sets, half = None, [], [], []
+        key, ids, held, half, sizes = None, [], [], [], []
 
         def close() -> Iterator[pa.RecordBatch]:
             if len(ids) > 1:
-                a, b = linked_rows(np.array(ids), sets, percent, np.array(half))
+                sets = [np.frombuffer(h, dtype=np.uint64) for h in held]
+                maps = np.stack([bitmap(s, max(sizes)) for s in sets] if exact else sets)
+                a, b = linked_rows(np.array(ids), np.array(sizes), maps, np.array(half), percent, sets if exact else None)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
         for batch in batches:
-            columns = [batch.column(n).to_pylist() for n in ("family", "band", "low", "high", "doc_id", "side")]
-            for *own, doc, side, held in zip(*columns, batch.column("shingles")):
+            columns = [batch.column(n).to_pylist() for n in ("family", "band", "low", "high", "doc_id", "side", "size")]
+            for *own, doc, side, size, content in zip(*columns, batch.column("held")):
                 if own != key:
                     yield from close()
-                    key, ids, sets, half = own, [], [], []
+                    key, ids, held, half, sizes = own, [], [], [], []
                 ids.append(doc)
-                sets.append(np.frombuffer(held.as_buffer(), dtype=np.uint64))
+                held.append(content.as_buffer())
                 half.append(bool(side))
+                sizes.append(size)
         yield from close()
 
     return tiles.mapInArrow(run, "a long, b long")
@@ -264,8 +279,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     groups = written(groups, "shingle_groups")
     firsts = groups.where("first is not null").select(F.col("first").alias("doc_id"))
     stars = _agreeing(sets.join(if_small(firsts), "doc_id", "left_semi").select("doc_id", "keys"))
-    families = components(stars).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "family")
-    links = components(_tile_links(_tiles(docs, families, width, percent), width, percent))
+    alike = written(_family_rows(docs, components(stars), width, percent, exact=False), "bitmaps")
+    close = components(_tile_links(_tiles(alike, BITMAP_SHARE), percent, exact=False))
+    # The shingles of the few documents left are cheaper to compute twice than to store.
+    links = components(_tile_links(_tiles(_family_rows(docs, close, width, percent, exact=True)), percent, exact=True))
 
     same = groups.where("copies > 1").drop("copies")
     linked = links.select(F.col("node").alias("first"), "component")
@@ -277,32 +294,38 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     )
 
 
-def _tiles(docs: DataFrame, families: DataFrame, width: int, percent: int) -> DataFrame:
-    """One row per document and tile: family, size band, the tile's two blocks, side and shingles.
-
-    A family's band with many rows or shingles is dealt into blocks, and each
-    pair of blocks is a tile, so no task holds more than two blocks at once.
-    """
+def _family_rows(docs: DataFrame, families: DataFrame, width: int, percent: int, exact: bool) -> DataFrame:
+    """family, band, doc_id, size and the shingles (``exact``) or else the bitmap of each document in each of its size bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent)
         for batch, data, bounds in slices(batches):
             rows = [(i, band, s) for i, s in enumerate(shingle_sets(data, bounds, width)) if len(s) for band in sorted(bands.near(len(s)))]
             at = pa.array([i for i, _, _ in rows], pa.int64())
+            held = [(s if exact else bitmap(s, bands.edges[band + 1])).tobytes() for _, band, s in rows]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(at), batch.column("family").take(at), pa.array([b for _, b, _ in rows], pa.int32()), pa.array([len(s) for *_, s in rows], pa.int64()), pa.array([s.tobytes() for *_, s in rows], pa.binary())],
-                ["doc_id", "family", "band", "size", "shingles"],
+                [batch.column("component").take(at), pa.array([b for _, b, _ in rows], pa.int32()), batch.column("doc_id").take(at), pa.array([len(s) for *_, s in rows], pa.int64()), pa.array(held, pa.binary())],
+                ["family", "band", "doc_id", "size", "held"],
             )
 
-    texts = docs.select("doc_id", "text").join(if_small(families), "doc_id")
-    # The shingles of these few documents are cheaper to compute twice than to store.
-    rows = texts.mapInArrow(run, "doc_id long, family long, band int, size long, shingles binary")
-    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / TILE_ROWS), F.ceil(F.sum("size") / TILE_SHINGLES))
+    texts = docs.select("doc_id", "text").join(if_small(families.withColumnRenamed("node", "doc_id")), "doc_id")
+    return texts.mapInArrow(run, "family long, band int, doc_id long, size long, held binary")
+
+
+def _tiles(rows: DataFrame, share: int = 1) -> DataFrame:
+    """The rows of each tile: family, size band, the tile's two blocks and the row's side.
+
+    A family's band with many rows or shingles is dealt into blocks, and each
+    pair of blocks is a tile, so no task holds more than two blocks at once.
+    Rows that take only a part of the space of shingles, one in ``share``, may
+    stand for more of them.
+    """
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / TILE_ROWS), F.ceil(F.sum("size") / (TILE_SHINGLES * share)))
     totals = written(rows.groupBy("family", "band").agg(blocks.cast("int").alias("blocks"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "tile_blocks")
     dealt = rows.join(if_small(totals), ["family", "band"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     return (
         dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .select("family", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id", (F.col("block") > F.col("other")).alias("side"), "shingles")
+        .select("family", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id", (F.col("block") > F.col("other")).alias("side"), "size", "held")
         .repartition("family", "band", "low", "high")
         .sortWithinPartitions("family", "band", "low", "high")
     )
