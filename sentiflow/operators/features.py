@@ -104,6 +104,10 @@ def idf_table(train: DataFrame, width: int) -> DataFrame:
 _DIGITS = re.compile(r"^[0-9]+$")
 
 
+# Vector sizes are 32-bit.
+MAX_WIDTH = (1 << 31) - 1
+
+
 def parse_width_override(text: str | None) -> tuple[bool, int | None]:
     """(is_given, value) for a typed width override.
 
@@ -119,9 +123,11 @@ def parse_width_override(text: str | None) -> tuple[bool, int | None]:
 
 
 def width_for(classifier: str, vocabulary: int | None) -> int | None:
-    """``int(V * 1.1)`` (double arithmetic) for SVM/FMC/NB, V for MLP."""
+    """``int(V * 1.1)`` (double arithmetic) for SVM/FMC/NB, V for MLP.
+
+    None for an unknown classifier or a width that no feature vector can have.
+    """
     if vocabulary is None or classifier not in CLASSIFIERS:
         return None
-    if classifier in HEADROOM_CLASSIFIERS:
-        return int(vocabulary * HEADROOM)
-    return int(vocabulary)
+    width = int(vocabulary * HEADROOM) if classifier in HEADROOM_CLASSIFIERS else int(vocabulary)
+    return width if width <= MAX_WIDTH else None

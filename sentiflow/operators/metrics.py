@@ -195,3 +195,24 @@ def class_score(k: int = 0) -> Column:
     return F.when(
         F.col("probability").isNull(), F.try_element_at("raw_prediction", idx)
     ).otherwise(F.try_element_at("probability", idx))
+
+
+def classification_report(predictions: DataFrame) -> DataFrame:
+    """Per ``run_id`` and class: support, predicted, correct, precision, recall and f1."""
+    counts = predictions.groupBy("run_id").agg(
+        F.array(*(
+            F.struct(
+                F.lit(k).alias("class"),
+                F.count_if(F.col("label") == k).alias("support"),
+                F.count_if(F.col("prediction") == k).alias("predicted"),
+                F.count_if((F.col("label") == k) & (F.col("prediction") == k)).alias("correct"),
+            )
+            for k in (0, 1)
+        )).alias("classes")
+    )
+    return counts.select("run_id", F.inline("classes")).select(
+        "*",
+        F.try_divide("correct", "predicted").alias("precision"),
+        F.try_divide("correct", "support").alias("recall"),
+        F.try_divide(2 * F.col("correct"), F.col("support") + F.col("predicted")).alias("f1"),
+    )

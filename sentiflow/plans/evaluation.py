@@ -66,6 +66,14 @@ def binned_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.binned_auc_from_counts(_raw1_counts(spark, data_dir), ["run_id"])
 
 
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of both classes per run, from the predicted classes.
+
+    A ratio whose denominator is zero is null. All rows count, repeats included.
+    """
+    return metrics.classification_report(_predictions(spark, data_dir))
+
+
 def roc_curve(spark: SparkSession, data_dir: str, k: int = 0) -> DataFrame:
     """ROC curve per run for class ``k``: run_id, threshold, fpr, tpr."""
     df = _predictions(spark, data_dir)

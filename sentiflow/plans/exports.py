@@ -3,21 +3,73 @@
 ``prepare_corpus`` is the batch job that turns the raw feed into the stored
 training data: clean, quarantine, shuffle under a seed, split exactly 90/10
 and write all, train and test rows as tuple-literal text. The split table is
-written once (cutting the lineage of its shuffle), and the three text
-outputs are written from it, each in shuffled order.
+written once (cutting the lineage of its shuffle) and sorted once for the three
+text outputs. ``read_corpus_files`` loads the text.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import new_run_dir
 from ..operators import cleaning, sampling
-from ..sources import sinks
+from ..sources import labeled, sinks
 from ..sources.tables import read_raw_posts
 
 
+def _write_split(posts: DataFrame, out: str, seed: int, mode: str) -> DataFrame:
+    """Write the split corpus below ``out`` as a table and as text; returns the table."""
+    split = sampling.train_test_split(cleaning.clean_posts(posts), seed, keep_position=True)
+    sinks.with_tuple_line(split).write.mode(mode).parquet(f"{out}/corpus")
+    written = posts.sparkSession.read.parquet(f"{out}/corpus")
+    ordered = written.orderBy("shuffle_pos").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sinks.write_tuple_text(ordered, f"{out}/all", mode)
+        for part in ("train", "test"):
+            sinks.write_tuple_text(ordered.filter(F.col("split") == part), f"{out}/{part}", mode)
+    finally:
+        ordered.unpersist()
+    return written
+
+
+def train_test_split(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = sampling.DEFAULT_SEED,
+    out_dir: str | None = None,
+    mode: str = "errorifexists",
+) -> DataFrame:
+    """Exactly int(0.9 n) shuffled rows are 'train', the rest 'test'.
+
+    Writes ``corpus/`` (parquet) and the text folders ``all/``, ``train/`` and
+    ``test/`` under ``out_dir``, a fresh folder by default.
+    """
+    out = out_dir or new_run_dir(spark, "train_test_split")
+    written = _write_split(read_raw_posts(spark, data_dir), out, seed, mode)
+    return written.select("file_name", "line_no", "label", "sentence", "split")
+
+
+def read_corpus_files(spark: SparkSession, data_dir: str, corpus_dir: str | None = None) -> DataFrame:
+    """Load the train and test text that ``prepare_corpus`` wrote in ``corpus_dir``.
+
+    Without a folder, the corpus of the feed in ``data_dir`` is prepared first.
+    Columns: row_id, split, label, sentence. Ids number the lines from 1 in an
+    order fixed by their content, so they are unique across both splits and the
+    same on every read. Lines that do not decode go to a new ``rejected`` table.
+    """
+    if corpus_dir is None:
+        corpus_dir = new_run_dir(spark, "read_corpus_files")
+        prepare_corpus(spark, data_dir, out_dir=corpus_dir)
+    parts = [spark.read.text(f"{corpus_dir}/{part}").withColumn("split", F.lit(part)) for part in ("train", "test")]
+    lines = sampling.shuffle_rows(parts[0].unionByName(parts[1]).select("split", "value"))
+    decoded = labeled.decode_lines(lines.withColumnRenamed("shuffle_pos", "row_id"))
+    usable = F.col("label").isNotNull() & F.col("sentence").isNotNull()
+    decoded.filter(~usable).select("row_id", "split", "value").write.parquet(new_run_dir(spark, "read_corpus_files") + "/rejected")
+    return decoded.filter(usable).select("row_id", "split", "label", "sentence")
+
+
 def prepare_corpus(
     spark: SparkSession,
     data_dir: str,
@@ -36,15 +88,8 @@ def prepare_corpus(
     out = out_dir or new_run_dir(spark, "prepare_corpus")
     posts = read_raw_posts(spark, data_dir)
     cleaning.rejected_posts(posts).write.mode(mode).parquet(f"{out}/rejected")
-    split = sampling.train_test_split(cleaning.clean_posts(posts), seed, keep_position=True)
-    corpus = sinks.with_tuple_line(split)
-    corpus.write.mode(mode).parquet(f"{out}/corpus")
-    written = spark.read.parquet(f"{out}/corpus")
+    written = _write_split(posts, out, seed, mode)
     sinks.unwritable(written).write.mode(mode).parquet(f"{out}/unwritable")
-    ordered = written.orderBy("shuffle_pos")
-    sinks.write_tuple_text(ordered, f"{out}/all", mode)
-    for part in ("train", "test"):
-        sinks.write_tuple_text(ordered.filter(F.col("split") == part), f"{out}/{part}", mode)
     return written.select("file_name", "line_no", "label", "sentence", "split", "line")
 
 

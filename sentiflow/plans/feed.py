@@ -136,7 +136,7 @@ def shuffle_rows(spark: SparkSession, data_dir: str, seed: int = sampling.DEFAUL
 def train_test_split(
     spark: SparkSession, data_dir: str, seed: int = sampling.DEFAULT_SEED
 ) -> DataFrame:
-    """Exactly int(0.9 n) shuffled rows are 'train', the rest 'test'."""
+    """Exactly int(0.9 n) shuffled rows are 'train', the rest 'test'; ``exports`` has the job that also writes them."""
     corpus = clean_corpus(spark, data_dir)
     return sampling.train_test_split(corpus, seed).select(
         "file_name", "line_no", "label", "sentence", "split"

@@ -13,7 +13,7 @@ from ..config import ensure_checkpoint_dir, new_run_dir
 from ..operators import features as feat
 from ..operators import metrics, models, sampling, tuning, vocabulary
 from ..operators.cleaning import clean_posts
-from ..sources import labeled
+from ..sources import labeled, sinks
 from ..sources.tables import read_raw_posts, read_table
 from . import corpus
 
@@ -88,27 +88,46 @@ def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_score(train, test, s)
 
 
-def train_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Linear SVM (hinge loss, L2) on hashed counts; returns the scored test lines."""
+def train_linear_svm(
+    spark: SparkSession, data_dir: str, width: int | None = None, max_iter: int = 2, reg_param: float = 0.1
+) -> DataFrame:
+    """Linear SVM (hinge loss, L2) on hashed counts; returns the scored test lines.
+
+    ``width`` is the number of hash buckets, by default 1.1 times the training
+    vocabulary. Set it for very large vocabularies: the model keeps one weight
+    per bucket on the driver and in every task.
+    """
     train, test = _train(spark, data_dir), _test(spark, data_dir)
-    s = models.ModelSettings("SVM", int(_vocab(train) * feat.HEADROOM), reg_param=0.1, max_iter=2)
+    s = models.ModelSettings(
+        "SVM", width or int(_vocab(train) * feat.HEADROOM), reg_param=reg_param, max_iter=max_iter
+    )
     return _fit_and_score(train, test, s)
 
 
-def train_factorization_machine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Second-order factorization machine on hashed counts; returns the scored test lines."""
+def train_factorization_machine(
+    spark: SparkSession, data_dir: str, width: int | None = None, max_iter: int = 2, reg_param: float = 0.1
+) -> DataFrame:
+    """Second-order factorization machine on hashed counts; returns the scored test lines.
+
+    ``width`` as in ``train_linear_svm``, with nine weights per bucket.
+    """
     train, test = _train(spark, data_dir), _test(spark, data_dir)
     s = models.ModelSettings(
-        "FMC", int(_vocab(train) * feat.HEADROOM), reg_param=0.1, max_iter=2, seed=FM_SEED
+        "FMC", width or int(_vocab(train) * feat.HEADROOM), reg_param=reg_param, max_iter=max_iter, seed=FM_SEED
     )
     return _fit_and_score(train, test, s)
 
 
-def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed-forward perceptron on TF-IDF features; returns the scored test lines."""
+def train_mlp(
+    spark: SparkSession, data_dir: str, width: int | None = None, max_iter: int = 10, step_size: float = 0.1
+) -> DataFrame:
+    """Feed-forward perceptron on TF-IDF features; returns the scored test lines.
+
+    ``width`` is the number of hash buckets, by default the training vocabulary.
+    """
     train, test = _train(spark, data_dir), _test(spark, data_dir)
     s = models.ModelSettings(
-        "MLP", _vocab(train), max_iter=10, seed=123, step_size=0.1, block_size=512, hidden_layers=[6]
+        "MLP", width or _vocab(train), max_iter=max_iter, seed=123, step_size=step_size, block_size=512, hidden_layers=[6]
     )
     return _fit_and_score(train, test, s)
 
@@ -246,17 +265,56 @@ def best_params(spark: SparkSession, data_dir: str, run_id: int = 11) -> DataFra
     return table.orderBy(F.desc_nulls_last("avg_auc"), "grid_pos").limit(1)
 
 
-def _tune_evaluate(spark, data_dir, run_id, expected, idf_once=False, out_dir=None) -> DataFrame:
-    out = out_dir or new_run_dir(spark, f"tune_evaluate_{expected.lower()}")
+def _write_rejected(spark, data_dir, out) -> None:
     for table in ("train_lines", "test_lines"):
         labeled.rejected_lines(spark, data_dir, table).write.parquet(f"{out}/rejected_{table}")
-    spec, train, width, folds = _tuned(spark, data_dir, run_id, idf_once, expected)
-    table = _metrics_table(spark, spec, folds)
+
+
+def _best_candidate(table: DataFrame) -> tuple[int, float]:
+    """Grid position and value of the best candidate; the first one if none has an AUC."""
     rows = table.collect()
     best = tuning.pick_best([(r["grid_pos"], r["avg_auc"]) for r in rows])
     if best is None:
         best = min(r["grid_pos"] for r in rows)
-    value = next(r["value"] for r in rows if r["grid_pos"] == best)
+    return best, next(r["value"] for r in rows if r["grid_pos"] == best)
+
+
+def tuned_predictions(
+    spark: SparkSession, data_dir: str, run_id: int = 13, out_dir: str | None = None
+) -> DataFrame:
+    """Tune a run, refit its best candidate and score the held-out lines with it.
+
+    Writes ``predictions/``, the score export ``scores/`` (label,score CSV with
+    the class-0 score), the export's class-0 ``curve/`` and the rejected lines
+    under ``out_dir``, a fresh folder by default. Returns the predictions with
+    the candidate's ``value``.
+    """
+    out = out_dir or new_run_dir(spark, "tuned_predictions")
+    _write_rejected(spark, data_dir, out)
+    settings = tuning.load_run(spark, _settings(spark, data_dir), run_id)
+    spec, train, width, folds = _tuned(spark, data_dir, run_id, idf_once=settings.classifier == "MLP")
+    _, value = _best_candidate(_metrics_table(spark, spec, folds))
+    scored = _fit_and_score(train, _test(spark, data_dir), spec.settings(width, value), (*SCORED, "sentence"))
+    scored.select(
+        *SCORED, "sentence", F.lit(value).cast("double").alias("value"), "raw0", "raw1", "prob0", "prob1", "prediction"
+    ).write.parquet(f"{out}/predictions")
+    written = spark.read.parquet(f"{out}/predictions")
+    sinks.write_scores(
+        written.select(F.lit(spec.run_id).alias("run_id"), "label", F.coalesce("prob0", "raw0").alias("score")),
+        f"{out}/scores",
+    )
+    export = spark.read.option("header", True).schema("label int, score double, run_id bigint").csv(f"{out}/scores")
+    counts = metrics.score_counts(export, ["run_id"], F.col("score"), F.col("label") == 0)
+    metrics.roc_from_counts(counts, ["run_id"]).write.parquet(f"{out}/curve")
+    return written
+
+
+def _tune_evaluate(spark, data_dir, run_id, expected, idf_once=False, out_dir=None) -> DataFrame:
+    out = out_dir or new_run_dir(spark, f"tune_evaluate_{expected.lower()}")
+    _write_rejected(spark, data_dir, out)
+    spec, train, width, folds = _tuned(spark, data_dir, run_id, idf_once, expected)
+    table = _metrics_table(spark, spec, folds)
+    best, value = _best_candidate(table)
     test_auc = tuning.refit_and_test_auc(spec, train, _test(spark, data_dir), width, value)
     return table.select(
         "*",

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,12 +138,33 @@ def stream_word_frequency(spark: SparkSession, data_dir: str, out_dir: str | Non
     return written.groupBy("word").agg(F.max("count").cast("long").alias("count"))
 
 
-def stream_score_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score arriving posts with naive Bayes fitted once on the training lines."""
-    base = out_dir or stable_dir(spark, "stream_score_posts", table_path(data_dir, "raw_posts"))
+def _stream_model(spark: SparkSession, data_dir: str, folder: str) -> PipelineModel:
+    """The model stored in ``folder``, or a new one fitted on the training lines and stored there.
+
+    A model counts as stored once its marker file exists, so one whose writing
+    was cut short is never loaded.
+    """
+    fs, pattern = _fs(spark, f"{folder}/*/_COMPLETE")
+    done = sorted(s.getPath().getParent().toString() for s in fs.globStatus(pattern) or [])
+    if done:
+        return PipelineModel.load(done[0])
     train = labeled.labeled_lines(spark, data_dir, "train_lines")
     width = int(vocabulary.vocabulary_size(train).first()[0] * features.HEADROOM)
     model = models.fit(train, models.ModelSettings("NB", width, smoothing=1.0))
+    path = f"{folder}/{uuid.uuid4().hex}"
+    model.save(path)
+    fs.createNewFile(_fs(spark, f"{path}/_COMPLETE")[1])
+    return model
+
+
+def stream_score_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score arriving posts with naive Bayes fitted once on the training lines.
+
+    The model is kept beside the stream's checkpoint, so a restarted stream
+    goes on with it even if the training lines have changed.
+    """
+    base = out_dir or stable_dir(spark, "stream_score_posts", table_path(data_dir, "raw_posts"))
+    model = _stream_model(spark, data_dir, f"{base}/_models")
     stream = cleaning.clean_posts(read_post_stream(spark, data_dir))
     scored = models.score(model, stream, ("file_name", "line_no", "label", "sentence"))
     _run_to_end(_append(scored, base, "scored"))
