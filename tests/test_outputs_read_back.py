@@ -38,11 +38,12 @@ def test_restarted_scoring_keeps_its_first_model(spark, sf0001, scratch):
     posts = spark.read.parquet(f"{sf0001}/raw_posts.parquet")
     shutil.copyfile(f"{sf0001}/train_lines.parquet", f"{data_dir}/train_lines.parquet")
     posts.limit(200).coalesce(1).write.mode("append").parquet(f"{data_dir}/raw_posts.parquet")
-    one = {(r.file_name, r.line_no): r.raw0 for r in streams.stream_score_posts(spark, data_dir, f"{scratch}/out").collect()}
+    first = streams.stream_score_posts(spark, data_dir, f"{scratch}/out").collect()
+    one = {(r.file_name, r.line_no): r.raw0 for r in first}
     shutil.copyfile(f"{sf0001}/test_lines.parquet", f"{data_dir}/train_lines.parquet")
     posts.limit(200).coalesce(1).write.mode("append").parquet(f"{data_dir}/raw_posts.parquet")
     both = streams.stream_score_posts(spark, data_dir, f"{scratch}/out").collect()
-    assert len(both) == 2 * len(one) > 0
+    assert len(both) == 2 * len(first) > 0
     assert all(r.raw0 == pytest.approx(one[r.file_name, r.line_no]) for r in both)
 
 
