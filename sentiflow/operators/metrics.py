@@ -18,7 +18,6 @@ from pyspark.sql.window import Window
 
 from ..config import ensure_checkpoint_dir
 
-DEFAULT_BUCKETS = 64
 EVALUATOR_BINS = 1000
 
 
@@ -39,15 +38,21 @@ def score_counts(
 
 
 def running_counts(
-    counts: DataFrame, group_cols: Sequence[str], buckets: int = DEFAULT_BUCKETS
+    counts: DataFrame, group_cols: Sequence[str], buckets: int | None = None
 ) -> DataFrame:
     """Add running totals in descending score order within each group.
 
     Adds ``cum_p``/``cum_n`` (inclusive), ``idx`` (1-based distinct-score
     index), ``next_p``/``next_n`` (counts of the next lower score, null at the
     end) and the group totals ``tot_p``, ``tot_n`` and ``n_scores``.
+
+    Each group is cut into ``buckets`` ranges of scores that are summed apart,
+    by default as many as a shuffle has partitions, so that one large group
+    keeps the whole cluster busy, and at least two. The result does not depend
+    on their number.
     """
     g = list(group_cols)
+    buckets = max(2, buckets or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     if not g:
         counts = counts.withColumn("_all", F.lit(0))
         return running_counts(counts, ["_all"], buckets).drop("_all")

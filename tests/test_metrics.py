@@ -104,3 +104,16 @@ def test_binned_auc_matches_the_default_evaluator(spark, data_root):
         assert abs(evaluator.evaluate(run) - got[run_id]) < 1e-9, run_id
         checked += 1
     assert checked > 0
+
+
+def test_running_counts_do_not_depend_on_the_number_of_buckets(spark):
+    rows = [("a", (i * 37 % 101) / 101, i % 3 == 0) for i in range(300)] + [("b", 0.5, True)]
+    df = spark.createDataFrame(rows, "run string, score double, hit boolean")
+    counts = metrics.score_counts(df, ["run"], F.col("score"), F.col("hit"))
+    columns = ["run", "score", "cum_p", "cum_n", "idx", "next_p", "next_n", "tot_p", "tot_n", "n_scores"]
+    default, one, many = (
+        {tuple(r) for r in metrics.running_counts(counts, ["run"], n).select(columns).collect()} for n in (None, 1, 150)
+    )
+    assert len(one) == 102
+    assert default == one
+    assert many == one
