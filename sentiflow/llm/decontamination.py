@@ -2,7 +2,7 @@
 
 A shingle that a document shares with any item marks a window: the place that
 an item of that length would take if the shingle stood where it stands in the
-item. SimHash fingerprints of these windows are matched with those of the
+item, moved inside where it would reach over an edge of the document. SimHash fingerprints of these windows are matched with those of the
 items through blocks of bits. Fingerprints within the radius agree in at least
 one block, so none of them is missed. Exact shingle similarity, counting
 repeated shingles, then decides. Everything runs as built-in functions.
@@ -52,7 +52,8 @@ def find_items(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFram
     Returns doc_id, item_id, position (number of the window's first word),
     distance (differing fingerprint bits) and similarity, for every window
     whose shingles overlap with the item's by ``percent`` or more, the most
-    similar window of each document and item. Items and documents of fewer
+    similar window of each document and item. A document shorter than the item
+    is one window. Items and documents of fewer
     than five words have no shingles and match nothing; rows without an id
     are not matched. Rows that repeat an id are judged one by one and
     reported as one document.
@@ -66,16 +67,18 @@ def find_items(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFram
     known = written(places.select("shingle").distinct(), "benchmark_shingles")
 
     texts = docs.select("doc_id", shingles().alias("shingles")).where("doc_id is not null")
-    shared = texts.select("doc_id", F.posexplode("shingles").alias("at", "shingle")).join(if_small(known), "shingle", "left_semi")
+    shared = texts.select("doc_id", F.size("shingles").alias("size"), F.posexplode("shingles").alias("at", "shingle")).join(if_small(known), "shingle", "left_semi")
     starts = (
-        shared.join(if_small(places), "shingle").select("doc_id", "length", (F.col("at") - F.col("offset")).alias("start")).where("start >= 0")
-        .groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("windows"))
+        # A document with too few shingles for the wanted similarity cannot reach it.
+        shared.join(if_small(places), "shingle").where(F.col("size") * 100 >= F.col("length") * percent)
+        .withColumn("start", F.greatest(F.least(F.col("at") - F.col("offset"), F.col("size") - F.col("length")), F.lit(0)))
+        .groupBy("doc_id").agg(F.collect_set(F.struct("start", "length", "size")).alias("windows"))
     )
     starts = written(starts, "benchmark_windows")
     windows = (
         docs.select("doc_id", "text").join(if_small(starts), "doc_id").select("doc_id", "windows", shingles().alias("all"))
         .select("doc_id", "all", F.explode("windows").alias("w"))
-        .where("w.start + w.length <= size(all)")
+        .where("w.size = size(all)")
         .select("doc_id", F.col("w.start").alias("position"), F.col("w.length").alias("length"), F.expr("slice(all, w.start + 1, w.length)").alias("shingles"))
         .select("doc_id", "position", "length", F.expr(_FINGERPRINT).alias("print"), F.expr(_NUMBERED).alias("set"))
     )
@@ -87,7 +90,7 @@ def find_items(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFram
     common = F.size(F.array_intersect("set", "item_set"))
     return (
         left.join(right, ["length", "block"]).withColumn("distance", F.bit_count(differ)).where((F.col("distance") <= RADIUS) & first)
-        .withColumn("similarity", common / (2 * F.col("length") - common)).where(F.col("similarity") * 100 >= percent)
+        .withColumn("similarity", common / (F.size("set") + F.col("length") - common)).where(F.col("similarity") * 100 >= percent)
         .groupBy("doc_id", "item_id").agg(F.max_by(F.struct("position", "distance", "similarity"), F.struct("similarity", -F.col("position"))).alias("best"))
         .select("doc_id", "item_id", "best.*")
     )

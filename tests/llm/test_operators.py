@@ -146,6 +146,16 @@ def test_leaks_are_found_and_clean_documents_left(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {2, 4, 6, None}
 
 
+def test_leaks_cut_at_the_edges_of_a_document_are_found(spark):
+    rng = random.Random(6)
+    item = sentence(rng, 60)
+    cut, more = item.split(), sentence(rng, 50)
+    rows = [(1, " ".join(cut[2:]) + " " + more), (2, more + " " + " ".join(cut[:-2])), (3, " ".join(cut[3:-3])), (4, " ".join(cut[:30])), (5, " ".join(cut[30:]) + " " + more), (1, more)]
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = {r.doc_id: (r.position, round(r.similarity, 6)) for r in decontamination.find_items(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()}
+    assert found == {1: (0, round(54 / 58, 6)), 2: (48, round(54 / 58, 6)), 3: (0, round(50 / 56, 6))}
+
+
 def test_mix_meets_targets_and_orders_by_position(spark):
     rng = random.Random(2)
     rows = [(i, sentence(rng, rng.randrange(0, 30)), None if s == 3 else f"s{s}") for i, s in ((i, min(3, i % 7)) for i in range(2000))]
