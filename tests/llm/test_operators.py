@@ -94,6 +94,27 @@ def test_repeated_text_equals_search_of_every_stretch(docs, texts):
     assert got == want
 
 
+def test_passage_of_many_documents_is_dealt_to_many_merges(spark, monkeypatch):
+    rng = random.Random(7)
+    shared, whole = sentence(rng, 60), repeated_text.earliest
+
+    def bounded(texts, docs):
+        assert len(texts) <= 300
+        return whole(texts, docs)
+
+    monkeypatch.setattr(repeated_text, "earliest", bounded)
+    monkeypatch.setattr(repeated_text, "CROWD", 100, raising=False)
+    rows = [(i, f"{sentence(rng, 12)} {shared} {sentence(rng, 12)}") for i in range(1500)]
+    seen, want = set(), {}
+    for i, text in rows:
+        stretches = [text[s : s + 50] for s in range(len(text) - 49)]
+        gone = {s + k for s, x in enumerate(stretches) if x in seen for k in range(50)}
+        want[i] = "".join(c for k, c in enumerate(text) if k not in gone)
+        seen.update(stretches)
+    got = repeated_text.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: bytes(r.kept).decode() for r in got.collect()} == want
+
+
 def test_merged_transforms_sort_like_suffixes():
     shards = [np.frombuffer(t, np.uint8).astype(np.uint16) for t in (b"banana\0ananas\0", b"bandana\0nab\0")]
     start, group = repeated_text.merge(shards, 3)
