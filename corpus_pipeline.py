@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.llm import decontamination, mixing, ngram_join, packing, toxicity
-from sentiflow.llm.store import documents, if_small, written
+from sentiflow.llm.store import documents, if_small, written, written_order
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,8 +42,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the documents and pack them into rows of equal length."""
-    return packing.pack(docs)
+    """Encode the documents, read from files in the order of training, and pack them into rows of equal length.
+
+    Rows sorted by ``first_number`` follow the curriculum, group by group.
+    """
+    return packing.pack(docs, order=written_order(docs))
 
 
 STAGES = [

@@ -15,10 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from sentiflow.llm.store import documents
-from sentiflow.llm.textbytes import slices
+from sentiflow.llm.textbytes import slices, with_columns
 
 # How the vocabulary's authors split text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -117,7 +117,7 @@ def _packed(pieces: list[tuple[int | None, int, np.ndarray]], capacity: int, pad
     return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(*c) for c in columns.values()], list(columns))
 
 
-def pack(docs: DataFrame, vocabulary: str | None = None, row_tokens: int = ROW_TOKENS, pad: int = 0) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: str | None = None, row_tokens: int = ROW_TOKENS, pad: int = 0, order: Column | None = None) -> DataFrame:
     """Encode and pack ``docs`` (doc_id, text) into rows of exactly ``row_tokens`` ids.
 
     Returns per row: tokens, segment_ends (cumulative lengths of its pieces;
@@ -128,24 +128,42 @@ def pack(docs: DataFrame, vocabulary: str | None = None, row_tokens: int = ROW_T
     reads, in groups, so no text is shuffled. ``vocabulary`` is a rank file
     that every executor can open, by default byte_bpe_50k.tiktoken in the
     folder that TOKENIZER_DIR names there.
+
+    ``order`` numbers the documents in the order of training. A group then
+    holds only documents with successive numbers, and its rows have the first
+    of them as ``first_number``: sorted by it, the groups follow that order.
     """
 
+    ordered = order is not None
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-        held, total = [], 0
+        held, total, first, last = [], 0, None, None
+
+        def packed() -> pa.RecordBatch:
+            rows = _packed(held, row_tokens, pad)
+            return with_columns(rows, first_number=pa.array([first] * rows.num_rows, pa.int64())) if ordered else rows
+
         for batch, _, _ in slices(batches):
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+            numbers = batch.column("number").to_pylist() if ordered else [None] * batch.num_rows
+            for doc, text, number in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), numbers):
+                if held and ordered and number != last + 1:
+                    yield packed()
+                    held, total = [], 0
+                first, last = first if held else number, number
                 ids = np.array(encoder.encode_ordinary(text or ""), dtype=np.int32)
                 for part, at in enumerate(range(0, len(ids), row_tokens)):
                     held.append((doc, part, ids[at : at + row_tokens]))
                 total += len(ids)
                 if total >= GROUP_TOKENS:
-                    yield _packed(held, row_tokens, pad)
+                    yield packed()
                     held, total = [], 0
         if held:
-            yield _packed(held, row_tokens, pad)
+            yield packed()
 
-    return docs.select("doc_id", "text").mapInArrow(run, PACKED)
+    if not ordered:
+        return docs.select("doc_id", "text").mapInArrow(run, PACKED)
+    return docs.select("doc_id", "text", order.alias("number")).mapInArrow(run, f"{PACKED}, first_number bigint")
 
 
 def packed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def written_order(df: DataFrame) -> Column:
+    """Numbers that sort the rows of a table that Spark wrote as they stood when written; rows of one file have successive ones.
+
+    Scans take files by size, not by name, so the order of the rows read says nothing.
+    ``df`` must be the table as read, before any other step.
+    """
+    name, most = F.col("_metadata.file_name"), int(df.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    task, file = (F.regexp_extract(name, pattern, 1).cast("long") for pattern in (r"^part-(\d+)", r"-c(\d+)\."))
+    return task * (1 << 40) + file * most + F.col("_metadata.row_index")
+
+
 def documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The corpus table in ``data_dir``, with the named columns or all."""
     df = spark.read.parquet(f"{data_dir}/documents.parquet")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sentiflow.llm import (
     decontamination,
     fingerprints,
@@ -21,6 +22,7 @@ from sentiflow.llm import (
     toxicity,
     url_filter,
 )
+from sentiflow.llm.store import written
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -140,6 +142,26 @@ def test_packing_is_lossless(docs, texts):
         assert encoder.decode(ids) == (text or "")
 
 
+def test_packed_groups_follow_the_curriculum(spark, monkeypatch):
+    rng = random.Random(8)
+    docs = spark.createDataFrame([(i, sentence(rng, rng.randrange(1, 60)), f"s{i % 3}") for i in range(600)], "doc_id long, text string, source string")
+    want = [r.doc_id for r in mixing.in_training_order(docs, mixing.curriculum(docs)).collect()]
+    monkeypatch.setattr(packing, "GROUP_TOKENS", 5000)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mixed = written(corpus_pipeline.mix_sources(spark, docs, ""), "mixed")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    groups = {}
+    for row in corpus_pipeline.pack_tokens(spark, mixed, "").collect():
+        groups.setdefault(row.first_number, []).extend(d for d, part in zip(row.doc_ids, row.parts) if part == 0)
+    assert len(groups) > 8
+    for _, held in sorted(groups.items()):
+        assert sorted(held) == sorted(want[: len(held)])
+        want = want[len(held) :]
+    assert not want
+
+
 def test_best_fit_takes_the_tightest_row():
     assert packing.best_fit(np.array([6, 5, 4, 3, 2]), 10) == [[0, 2], [1, 3, 4]]
     assert packing.best_fit(np.array([], dtype=int), 10) == []
