@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 
-POINTS, ROUNDS = 8, 30
+POINTS, ROUNDS = 8, 12
 _PIVOT = (1 + 17**0.5) / 8
 
 
@@ -47,30 +47,33 @@ def in_interval(matrix: np.ndarray, low: float, high: float) -> tuple[np.ndarray
     centre, radius = (low + high) / 2, (high - low) / 2
     nodes, weights = np.polynomial.legendre.leggauss(POINTS)
     turns = np.exp(-0.5j * np.pi * (nodes - 1))
+    noise = np.random.default_rng(0).standard_normal((size, size))
     width = min(size, 2 * wanted + 8)
-    found = np.random.default_rng(0).standard_normal((size, width))
-    tolerance = 1e-15 * size * np.linalg.norm(matrix)
-    best = None
-    for _ in range(ROUNDS):
-        solved = np.zeros((size, width))
-        for turn, weight in zip(turns, weights):
-            solved += weight / 2 * (radius * turn * np.linalg.solve((centre + radius * turn) * np.eye(size) - matrix, found)).real
-        basis = np.linalg.qr(solved)[0]
-        values, mixed = np.linalg.eigh(basis.T @ matrix @ basis)
-        found = basis @ mixed
-        error = np.linalg.norm(matrix @ found - found * values, axis=0)
-        inside = np.flatnonzero((values > low) & (values < high))
-        if len(inside) == wanted:
-            worst = error[inside].max()
-            if best is not None and worst >= best[0] / 2 and best[0] <= 100 * tolerance:
-                break
-            if best is None or worst < best[0]:
-                best = worst, values[inside], found[:, inside]
-            if worst <= tolerance / 100:
-                break
-    if best is None or best[0] > 1e4 * tolerance:
-        raise ArithmeticError("the contour integration did not find every eigenvalue of the interval")
-    return best[1], best[2]
+    found, best = noise[:, :width], (np.inf, np.zeros(0), noise[:, :0])
+    tolerance = 1e-14 * size * np.linalg.norm(matrix)
+    while True:
+        for _ in range(ROUNDS):
+            solved = np.zeros(found.shape)
+            for turn, weight in zip(turns, weights):
+                solved += weight / 2 * (radius * turn * np.linalg.solve((centre + radius * turn) * np.eye(size) - matrix, found)).real
+            basis = np.linalg.qr(solved)[0]
+            values, mixed = np.linalg.eigh(basis.T @ matrix @ basis)
+            found = basis @ mixed
+            inside = np.flatnonzero((values > low) & (values < high))
+            if len(inside) == wanted:
+                error = np.linalg.norm(matrix @ found[:, inside] - found[:, inside] * values[inside], axis=0).max()
+                settled = best[0] <= tolerance and error >= best[0] / 2
+                if error < best[0]:
+                    best = error, values[inside], found[:, inside]
+                if settled:
+                    return best[1], best[2]
+        if best[0] <= tolerance:
+            return best[1], best[2]
+        if width == size:
+            raise ArithmeticError("the contour integration did not find every eigenvalue of the interval")
+        # Eigenvalues close to the circle fade slowly; more vectors leave room for them.
+        width = min(size, 2 * width)
+        found = np.concatenate((found, noise[:, found.shape[1] : width]), axis=1)
 
 
 def largest(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,8 +90,12 @@ def largest(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     while high - low > 1e-3 * high:
         middle = (low + high) / 2
         low, high = (middle, high) if count_above(matrix, middle) >= count else (low, middle)
-    # A little below the last wanted eigenvalue, so that it lies well inside the circle.
-    values, vectors = in_interval(matrix, 0.97 * low, top)
+    below, above = low, top
+    while above - below > 1e-2 * above:
+        middle = (below + above) / 2
+        below, above = (middle, above) if count_above(matrix, middle) else (below, middle)
+    # A little beyond the outermost wanted eigenvalues, so that they lie well inside the circle.
+    values, vectors = in_interval(matrix, 0.97 * low, 1.03 * above)
     order = np.argsort(-values)[:count]
     vectors = vectors[:, order]
     strongest = np.abs(vectors).argmax(axis=0)

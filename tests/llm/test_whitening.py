@@ -50,3 +50,10 @@ def test_empty_and_equal_vectors_have_no_components(spark, tmp_path):
     for name, rows in (("none", []), ("equal", [(1, [1.0, 2.0]), (2, [1.0, 2.0])])):
         spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}/embeddings.parquet")
         assert whitening.whitened_embeddings(spark, f"{tmp_path}/{name}").count() == 0
+
+
+def test_neighbouring_eigenvalues_are_told_apart():
+    rotation = np.linalg.qr(np.random.default_rng(3).standard_normal((64, 64)))[0]
+    values = np.concatenate(([6000, 2000], np.linspace(1100, 760, 62)))
+    found, vectors = spectrum.largest((rotation * values) @ rotation.T, 4)
+    assert np.allclose(found, values[:4], rtol=1e-11) and np.allclose(np.abs((vectors * rotation[:, :4]).sum(axis=0)), 1)
