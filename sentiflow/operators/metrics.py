@@ -3,9 +3,9 @@
 Rows are first collapsed to one row per (group, distinct score) with
 positive and negative counts; ties therefore move together and a score
 shared by a third of all rows is one row. Running totals in descending
-score order come from per-bucket offsets: buckets are score ranges fixed
-from approximate quantiles of each group's distinct scores, so every group
-is numbered by many tasks and no window ever spans a whole group.
+score order come from per-bucket offsets: buckets are the partitions of a
+range shuffle by group and score, so a large group is numbered by many tasks
+and no window ever spans it whole.
 """
 
 from __future__ import annotations
@@ -46,27 +46,20 @@ def running_counts(
     index), ``next_p``/``next_n`` (counts of the next lower score, null at the
     end) and the group totals ``tot_p``, ``tot_n`` and ``n_scores``.
 
-    Each group is cut into ``buckets`` ranges of scores that are summed apart,
-    by default as many as a shuffle has partitions, so that one large group
-    keeps the whole cluster busy, and at least two. The result does not depend
-    on their number.
+    The rows are dealt to ``buckets`` ranges of (group, score), by default as
+    many as a shuffle has partitions. Each range is summed apart, so one large
+    group keeps the whole cluster busy. The result does not depend on their number.
     """
     g = list(group_cols)
-    buckets = max(2, buckets or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     if not g:
         counts = counts.withColumn("_all", F.lit(0))
         return running_counts(counts, ["_all"], buckets).drop("_all")
-    fracs = [i / buckets for i in range(1, buckets)]
-    # The quantile sketch may merge differently if recomputed after an
-    # executor loss, so the small bounds table (one row per group) is
-    # checkpointed once: every task then buckets by the same bounds.
+    order = [*(F.asc(c) for c in g), F.desc("score")]
+    # Range bounds come from a sample that a second run may draw otherwise, so
+    # the rows are stored with the range they fell into.
     ensure_checkpoint_dir(counts.sparkSession)
-    bounds = counts.groupBy(*g).agg(
-        F.percentile_approx("score", fracs, 10000).alias("_bounds")
-    ).checkpoint()
-    keyed = counts.join(bounds, g).withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b > F.col("score")))
-    ).drop("_bounds")
+    ranged = counts.repartitionByRange(*([buckets] if buckets else []), *order)
+    keyed = ranged.withColumn("_bucket", F.spark_partition_id()).checkpoint()
     by_bucket = Window.partitionBy(*g).orderBy("_bucket")
     before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*g)
@@ -140,17 +133,14 @@ def binned_auc_from_counts(
 ) -> DataFrame:
     """AUC from a curve down-sampled to at most ``bins`` consecutive-score bins.
 
-    As the default evaluator does: with K distinct scores, bins hold K // bins
-    scores each (exact when that is below 2); each bin's end is a curve point
-    and the area is the trapezoid sum through (0, 0), the points and (1, 1).
+    As the default evaluator does. With K distinct scores, bins hold K / bins
+    scores each, rounded up; each bin's end is a curve point and the area is the
+    trapezoid sum through (0, 0), the points and (1, 1). Up to ``bins`` distinct
+    scores the result is exact.
     """
     g = list(group_cols)
     run = running_counts(counts, g)
-    grouping = F.floor(F.col("n_scores") / F.lit(bins))
-    run = run.withColumn(
-        "_bin",
-        F.when(grouping < 2, F.col("idx")).otherwise(F.floor((F.col("idx") - 1) / grouping)),
-    )
+    run = run.withColumn("_bin", F.floor((F.col("idx") - 1) / F.ceil(F.col("n_scores") / F.lit(bins))))
     per_bin = run.groupBy(*g, "_bin").agg(
         F.sum("p").alias("bp"),
         F.sum("n").alias("bn"),

@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from .features import IDF, hashing_tf, tokenizer
 
 
+DEFAULT_SEED = 42
+
+
 @dataclass
 class ModelSettings:
     """Settings of one classifier run (MLlib defaults where not given)."""
@@ -50,9 +53,8 @@ def classifier_stage(s: ModelSettings):
         fm = FMClassifier(maxIter=2 if s.max_iter is None else s.max_iter, regParam=s.reg_param, solver="gd")
         if s.step_size is not None:
             fm.setStepSize(s.step_size)
-        if s.seed is not None:
-            fm.setSeed(int(s.seed))
-        return fm
+        # Without one, the estimator would take a seed that differs between sessions.
+        return fm.setSeed(DEFAULT_SEED if s.seed is None else int(s.seed))
     if s.classifier == "NB":
         return NaiveBayes(smoothing=s.smoothing, modelType="multinomial")
     if s.classifier == "MLP":

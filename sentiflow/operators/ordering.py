@@ -108,17 +108,20 @@ def ordered_positions(
     order_col: str,
     position_col: str = "pos",
     chunk: int = 1 << 16,
+    limit: int | None = None,
 ) -> DataFrame:
     """Global 1-based position in (``group_col``, ``order_col``) order.
 
     Buckets are (group, order_col div chunk), so a group holding a third of
     all rows is still numbered by many tasks. Adds ``position_col`` and
-    ``_total``.
+    ``_total``. With a ``limit`` only the first rows are kept, and buckets
+    beyond it are left out before any row is numbered.
     """
     keyed = df.withColumn("_chunk", F.floor(F.col(order_col) / F.lit(chunk)))
     offsets = bucket_offsets(keyed, [group_col, "_chunk"], [F.col(group_col), F.col("_chunk")])
+    if limit is not None:
+        offsets = offsets.where(F.col("_offset") < F.lit(int(limit)))
     joined = keyed.join(offsets.select(group_col, "_chunk", "_offset", "_total"), [group_col, "_chunk"])
     within = Window.partitionBy(group_col, "_chunk").orderBy(order_col)
-    return joined.withColumn(position_col, F.col("_offset") + F.row_number().over(within)).drop(
-        "_chunk", "_offset"
-    )
+    numbered = joined.withColumn(position_col, F.col("_offset") + F.row_number().over(within)).drop("_chunk", "_offset")
+    return numbered if limit is None else numbered.where(F.col(position_col) <= F.lit(int(limit)))

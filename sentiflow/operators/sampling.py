@@ -67,5 +67,4 @@ def limit_rows_in_file_order(df: DataFrame, n: int) -> DataFrame:
     """Keep the first ``n`` rows by (file_name, line_no); ``n <= 0`` keeps all."""
     if n is None or n <= 0:
         return df
-    ranked = ordered_positions(df, "file_name", "line_no", "_file_pos")
-    return ranked.filter(F.col("_file_pos") <= F.lit(int(n))).drop("_file_pos", "_total")
+    return ordered_positions(df, "file_name", "line_no", "_file_pos", limit=n).drop("_file_pos", "_total")

@@ -5,6 +5,10 @@ training data: clean, quarantine, shuffle under a seed, split exactly 90/10
 and write all, train and test rows as tuple-literal text. The split table is
 written once (cutting the lineage of its shuffle) and sorted once for the three
 text outputs. ``read_corpus_files`` loads the text.
+
+Without an output folder, a job keeps its output below the shared checkpoint
+folder, where each run replaces the one before (see ``sources.versions``);
+``latest_output`` names the current one.
 """
 
 from __future__ import annotations
@@ -15,10 +19,23 @@ from pyspark.sql import functions as F
 
 from ..config import new_run_dir
 from ..operators import cleaning, sampling
-from ..sources import labeled, sinks
+from ..sources import labeled, sinks, versions
 from ..sources.tables import read_raw_posts
 
 
+def latest_output(spark: SparkSession, data_dir: str, job: str) -> str | None:
+    """The folder with the last complete output of ``job`` for the feed in ``data_dir``, or None."""
+    return versions.latest(spark, versions.job_dir(spark, job, data_dir, "raw_posts"))
+
+
+def _output(spark, data_dir, job, out_dir, write) -> str:
+    """Write to the folder that the caller names, or replace the job's own output; returns the folder."""
+    if out_dir is None:
+        return versions.publish(spark, versions.job_dir(spark, job, data_dir, "raw_posts"), write)
+    write(out_dir)
+    return out_dir
+
+
 def _write_split(posts: DataFrame, out: str, seed: int, mode: str) -> DataFrame:
     """Write the split corpus below ``out`` as a table and as text; returns the table."""
     split = sampling.train_test_split(cleaning.clean_posts(posts), seed, keep_position=True)
@@ -44,11 +61,10 @@ def train_test_split(
     """Exactly int(0.9 n) shuffled rows are 'train', the rest 'test'.
 
     Writes ``corpus/`` (parquet) and the text folders ``all/``, ``train/`` and
-    ``test/`` under ``out_dir``, a fresh folder by default.
+    ``test/`` under ``out_dir``, by default in place of this job's earlier output.
     """
-    out = out_dir or new_run_dir(spark, "train_test_split")
-    written = _write_split(read_raw_posts(spark, data_dir), out, seed, mode)
-    return written.select("file_name", "line_no", "label", "sentence", "split")
+    out = _output(spark, data_dir, "train_test_split", out_dir, lambda to: _write_split(read_raw_posts(spark, data_dir), to, seed, mode))
+    return spark.read.parquet(f"{out}/corpus").select("file_name", "line_no", "label", "sentence", "split")
 
 
 def read_corpus_files(spark: SparkSession, data_dir: str, corpus_dir: str | None = None) -> DataFrame:
@@ -81,16 +97,18 @@ def prepare_corpus(
 
     Writes ``rejected/`` (quarantine), ``corpus/`` (parquet, with split and
     line), ``unwritable/``, and the text folders ``all/``, ``train/`` and
-    ``test/`` under ``out_dir`` (a fresh folder by default). The same input
-    and seed always give the same outputs, so a stopped run is simply rerun:
-    into a fresh folder, or over the old one with ``mode="overwrite"``.
+    ``test/`` under ``out_dir``, by default in place of this job's earlier
+    output. The same input and seed always give the same outputs, so a stopped
+    run is simply rerun. A folder that the caller names must be new unless
+    ``mode="overwrite"``.
     """
-    out = out_dir or new_run_dir(spark, "prepare_corpus")
-    posts = read_raw_posts(spark, data_dir)
-    cleaning.rejected_posts(posts).write.mode(mode).parquet(f"{out}/rejected")
-    written = _write_split(posts, out, seed, mode)
-    sinks.unwritable(written).write.mode(mode).parquet(f"{out}/unwritable")
-    return written.select("file_name", "line_no", "label", "sentence", "split", "line")
+    def write(out: str) -> None:
+        posts = read_raw_posts(spark, data_dir)
+        cleaning.rejected_posts(posts).write.mode(mode).parquet(f"{out}/rejected")
+        sinks.unwritable(_write_split(posts, out, seed, mode)).write.mode(mode).parquet(f"{out}/unwritable")
+
+    out = _output(spark, data_dir, "prepare_corpus", out_dir, write)
+    return spark.read.parquet(f"{out}/corpus").select("file_name", "line_no", "label", "sentence", "split", "line")
 
 
 def sink_labeled_tuples(
@@ -102,11 +120,14 @@ def sink_labeled_tuples(
     """Cleaned sentences as tuple-literal lines; writes them as text.
 
     Writes ``lines/`` (text) and ``unwritable/`` (rows with a reason) under
-    ``out_dir``, a fresh folder by default; pass ``mode="overwrite"`` to
-    replace an earlier output in the same folder.
+    ``out_dir``, by default in place of this job's earlier output. A folder that
+    the caller names must be new unless ``mode="overwrite"``.
     """
-    out = out_dir or new_run_dir(spark, "sink_labeled_tuples")
     corpus = sinks.with_tuple_line(cleaning.clean_posts(read_raw_posts(spark, data_dir)))
-    sinks.write_tuple_text(corpus, f"{out}/lines", mode)
-    sinks.unwritable(corpus).write.mode(mode).parquet(f"{out}/unwritable")
+
+    def write(out: str) -> None:
+        sinks.write_tuple_text(corpus, f"{out}/lines", mode)
+        sinks.unwritable(corpus).write.mode(mode).parquet(f"{out}/unwritable")
+
+    _output(spark, data_dir, "sink_labeled_tuples", out_dir, write)
     return corpus.select("file_name", "line_no", "label", "line")

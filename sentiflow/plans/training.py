@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import ensure_checkpoint_dir, new_run_dir
+from ..functions import text
 from ..operators import features as feat
-from ..operators import metrics, models, sampling, tuning, vocabulary
+from ..operators import metrics, models, sampling, tuning, vocabulary, weights
+from ..operators.backtest import backtest
 from ..operators.cleaning import clean_posts
 from ..sources import labeled, sinks
 from ..sources.tables import read_raw_posts, read_table
@@ -41,31 +44,30 @@ def naive_bayes_table(train: DataFrame, width: int, smoothing: float = DEFAULT_S
     """Closed-form multinomial naive Bayes over hashed counts, per label and bucket.
 
     log_prior = ln(n_c + a) - ln(n + 2a); log_likelihood = ln(count_cj + a) -
-    ln(total_c + a W). Bucket counts come from one aggregation over the
-    flattened features; the dense (label, bucket) grid is generated, not
-    joined pairwise.
+    ln(total_c + a W). One aggregation reads the rows; it also counts them, by
+    the first bucket of each, so all totals come from the stored bucket counts.
+    The dense (label, bucket) grid is generated, not joined pairwise.
     """
     spark = train.sparkSession
+    ensure_checkpoint_dir(spark)
     a, w = float(smoothing), int(width)
-    entries = feat.hashed_counts(train, w, ("label",))
-    counts = entries.groupBy("label", "idx").agg(F.sum("tf").alias("count"))
-    totals = entries.groupBy("label").agg(F.sum("tf").alias("total"))
-    rows = train.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
-    n = train.select(F.count(F.lit(1))).scalar()
-    per_label = rows.join(totals, "label", "left").select(
-        "label", "n_c", F.coalesce("total", F.lit(0.0)).alias("total")
-    )
+    counts = weights.hashed_entries(train, w, ("label",)).groupBy("label", "idx").agg(
+        F.sum("tf").alias("count"), F.count_if(F.coalesce("nth", F.lit(0)) == 0).alias("rows")
+    ).checkpoint()
+    # One row per class.
+    totals = {r["label"]: r for r in counts.groupBy("label").agg(F.sum("count").alias("total"), F.sum("rows").alias("rows")).collect()}
+    n = sum(r["rows"] for r in totals.values())
+
+    def per_label(value):
+        return F.when(F.col("label") == 0, F.lit(value(totals.get(0)))).otherwise(F.lit(value(totals.get(1))))
+
+    prior = per_label(lambda r: math.log((r["rows"] if r else 0) + a) - math.log(n + 2 * a))
+    total = per_label(lambda r: math.log(((r["total"] if r else None) or 0.0) + a * w))
     grid = spark.range(2 * w).select(
         F.floor(F.col("id") / w).cast("int").alias("label"), (F.col("id") % w).cast("int").alias("idx")
     )
-    # per_label has one row per class (two): a proven bound, so broadcast it.
-    out = grid.join(counts, ["label", "idx"], "left").join(F.broadcast(per_label), "label", "left")
-    return out.select(
-        "label",
-        "idx",
-        (F.log(F.coalesce("n_c", F.lit(0)) + F.lit(a)) - F.log(n.cast("double") + F.lit(2 * a))).alias("log_prior"),
-        (F.log(F.coalesce("count", F.lit(0.0)) + F.lit(a))
-         - F.log(F.coalesce("total", F.lit(0.0)) + F.lit(a * w))).alias("log_likelihood"),
+    return grid.join(counts, ["label", "idx"], "left").select(
+        "label", "idx", prior.alias("log_prior"), (F.log(F.coalesce("count", F.lit(0.0)) + F.lit(a)) - total).alias("log_likelihood")
     )
 
 
@@ -88,6 +90,27 @@ def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_score(train, test, s)
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each word adds to the class of each test line, in the model that ``predict`` uses.
+
+    Positive weights push towards label 1. Columns: file_name, line_no, label,
+    prediction, word, count, weight.
+    """
+    train = _train(spark, data_dir)
+    return weights.explain(_test(spark, data_dir), train, int(_vocab(train) * feat.HEADROOM), DEFAULT_SMOOTHING)
+
+
+def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each week of posts, the AUC of naive Bayes fitted on all earlier weeks.
+
+    Weeks begin on Monday, UTC, and go by creation time. Columns: week (its
+    Monday), n_train, n_test, auc.
+    """
+    posts = clean_posts(read_raw_posts(spark, data_dir), keep=("value",)).where(text.created_epoch_seconds("value").isNotNull())
+    monday = F.date_sub(F.next_day(text.created_date("value"), "Mon"), 7)
+    return backtest(posts.withColumn("week", monday), "week", smoothing=DEFAULT_SMOOTHING)
+
+
 def train_linear_svm(
     spark: SparkSession, data_dir: str, width: int | None = None, max_iter: int = 2, reg_param: float = 0.1
 ) -> DataFrame:

@@ -75,7 +75,9 @@ def labeled_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     small table of distinct file names is ranked; rows are never sorted.
     """
     df = scan_labeled_tuples(spark, data_dir)
-    files = df.select("file_name").distinct().withColumn(
+    # Names come from the stored lines as they are, so that these are decoded only once.
+    names = [read_table(spark, data_dir, f"{split}_lines").select("file_name") for split in ("train", "test")]
+    files = names[0].union(names[1]).distinct().withColumn(
         "file_ord", F.row_number().over(Window.orderBy("file_name")).cast("long")
     )
     return df.join(files, "file_name").select(

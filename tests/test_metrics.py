@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from sentiflow.operators import metrics
@@ -81,29 +82,33 @@ def test_roc_rates_never_decrease_and_end_at_one(spark):
     assert len(curve) <= 102
 
 
-def test_binned_auc_matches_the_default_evaluator(spark, data_root):
+def test_binned_auc_stays_within_its_error_bound(spark, data_root):
     import os
 
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.functions import array_to_vector
-
     from sentiflow.plans import evaluation
     from sentiflow.sources.tables import read_table
 
     data_dir = os.path.join(data_root, "sf0.1")
     got = {r.run_id: r.auc for r in evaluation.binned_auc(spark, data_dir).collect()}
-    preds = read_table(spark, data_dir, "predictions")
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="raw", labelCol="y")
-    checked = 0
-    for run_id in sorted(got):
-        run = preds.filter(F.col("run_id") == run_id).select(
-            array_to_vector("raw_prediction").alias("raw"), F.col("label").cast("double").alias("y")
-        )
-        if run.select("y").distinct().count() < 2:
-            continue
-        assert abs(evaluator.evaluate(run) - got[run_id]) < 1e-9, run_id
-        checked += 1
-    assert checked > 0
+    exact = {r.run_id: r.auc for r in evaluation.auc(spark, data_dir).collect()}
+    scores = read_table(spark, data_dir, "predictions").select("run_id", "label", F.col("raw_prediction")[1].alias("score")).toPandas()
+    coarse = 0
+    for run_id, run in scores.groupby("run_id"):
+        sizes = run.groupby("score").size().sort_index(ascending=False).to_numpy()
+        per_bin = -(-len(sizes) // 1000)
+        largest = max(sizes[k : k + per_bin].sum() for k in range(0, len(sizes), per_bin))
+        bound = 1e-12 if per_bin == 1 else largest / run.label.value_counts().max()
+        assert abs(got[run_id] - exact[run_id]) <= bound
+        coarse += per_bin > 1
+    assert coarse
+
+
+def test_bins_are_never_more_than_asked_for(spark):
+    # Scores fall as 1, 1, 0, 0, 1 ...: three bins of two scores, then one of one.
+    counts = spark.createDataFrame([(float(-i), *pn) for i, pn in enumerate([(1, 0), (1, 0), (0, 1), (0, 1), (1, 0)])], "score double, p long, n long")
+    assert metrics.binned_auc_from_counts(counts, [], bins=5).first().auc == pytest.approx(2 / 3)
+    # Two bins: scores 1-3 and 4-5, so the points are (0, 0), (1/2, 2/3) and (1, 1).
+    assert metrics.binned_auc_from_counts(counts, [], bins=2).first().auc == pytest.approx((2 / 3) / 4 + (2 / 3 + 1) / 4)
 
 
 def test_running_counts_do_not_depend_on_the_number_of_buckets(spark):

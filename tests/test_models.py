@@ -55,3 +55,8 @@ def test_svm_and_perceptron_beat_chance_on_held_out_lines(spark, sf001):
         counts = metrics.score_counts(scored, [], F.col("raw1"), F.col("label") == 1)
         auc = metrics.auc_from_counts(counts, []).first()["auc"]
         assert auc > 0.7, (job.__name__, auc)
+
+
+def test_factorization_machines_have_a_fixed_seed_without_a_setting():
+    seeds = {models.classifier_stage(models.ModelSettings("FMC", 8, seed=s)).getSeed() for s in (None, models.DEFAULT_SEED)}
+    assert seeds == {models.DEFAULT_SEED}
