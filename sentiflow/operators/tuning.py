@@ -146,10 +146,15 @@ def check_run(spec: RunSpec, width: int | None) -> str | None:
     return None
 
 
-def _hashed(df: DataFrame, width: int) -> DataFrame:
-    """Tokens and raw hashed counts in ``raw_features`` (no fitted state)."""
-    safe = df.withColumn("sentence", F.coalesce(F.col("sentence"), F.lit("")))
-    return hashing_tf(width, "words", "raw_features").transform(tokenizer().transform(safe))
+def folded_words(spec: RunSpec, train: DataFrame, fold_seed: int | None = None) -> DataFrame:
+    """``fold, label, words`` of the training rows: what every width and candidate of a run shares."""
+    if spec.folds is None or spec.folds < 2:
+        raise ValueError(f"cross-validation needs two folds or more, not {spec.folds}")
+    own_seed = DEFAULT_FOLD_SEED if spec.seed is None else spec.seed
+    seed = own_seed if fold_seed is None else fold_seed
+    rows = assign_folds(train.select("file_name", "line_no", "label", "sentence"), spec.folds, seed)
+    safe = rows.withColumn("sentence", F.coalesce(F.col("sentence"), F.lit("")))
+    return tokenizer().transform(safe).select("fold", "label", "words")
 
 
 def _model_pipeline(spec: RunSpec, width: int, value: float | None, idf_per_fit: bool) -> Pipeline:
@@ -178,19 +183,19 @@ def cross_validate(
     idf_once: bool = False,
     fold_seed: int | None = None,
 ) -> DataFrame:
-    """``grid_pos, fold, auc`` for every candidate and fold.
+    """``grid_pos, fold, auc`` for every candidate and fold; see ``cross_validate_words``."""
+    return cross_validate_words(spec, folded_words(spec, train, fold_seed), width, idf_once)
+
+
+def cross_validate_words(spec: RunSpec, folded: DataFrame, width: int, idf_once: bool = False) -> DataFrame:
+    """``grid_pos, fold, auc`` for every candidate and fold of rows from ``folded_words``.
 
     ``idf_once`` fits TF-IDF on all training rows before folding (validation
     rows then influence the weights); otherwise the perceptron's IDF is
     refitted inside every fold. AUC ranks by raw score 1, label 1 positive.
     """
-    if spec.folds is None or spec.folds < 2:
-        raise ValueError(f"cross-validation needs two folds or more, not {spec.folds}")
-    spark = train.sparkSession
-    own_seed = DEFAULT_FOLD_SEED if spec.seed is None else spec.seed
-    seed = own_seed if fold_seed is None else fold_seed
-    base = assign_folds(train.select("file_name", "line_no", "label", "sentence"), spec.folds, seed)
-    feats = _hashed(base, width)
+    spark = folded.sparkSession
+    feats = hashing_tf(width, "words", "raw_features").transform(folded)
     idf_per_fit = spec.classifier == "MLP" and not idf_once
     if spec.classifier == "MLP" and idf_once:
         feats = IDF(inputCol="raw_features", outputCol="features").fit(feats).transform(feats)

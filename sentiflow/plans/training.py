@@ -302,6 +302,45 @@ def _best_candidate(table: DataFrame) -> tuple[int, float]:
     return best, next(r["value"] for r in rows if r["grid_pos"] == best)
 
 
+def tune_feature_width(
+    spark: SparkSession, data_dir: str, run_id: int = 11, widths: tuple[int, ...] = (4096, feat.DEFAULT_WIDTH), out_dir: str | None = None
+) -> DataFrame:
+    """Cross-validate every pair of feature width and candidate of a run, to see how small the features can be.
+
+    The classifier, folds, iterations and values are those of the run, which
+    must be an SVM, FMC or NB one. All widths share the same folds of the same
+    tokenized lines. The best pair (of equals the earliest width, then the
+    earliest candidate) is refitted on all training lines and scored on the test
+    lines. Lines that do not decode are written to ``out_dir``, a new folder by
+    default. Columns: run_id, width, grid_pos, value, avg_auc, best, test_auc.
+    """
+    spec = tuning.load_run(spark, _settings(spark, data_dir), run_id)
+    widths = tuple(dict.fromkeys(int(w) for w in widths))
+    reason = tuning.check_run(spec, min(widths, default=None))
+    if reason is not None or spec.classifier not in feat.HEADROOM_CLASSIFIERS:
+        raise ValueError(f"run {run_id} cannot be tuned over widths: {reason or spec.classifier}")
+    _write_rejected(spark, data_dir, out_dir or new_run_dir(spark, "tune_feature_width"))
+    train = _train(spark, data_dir)
+    folded = tuning.folded_words(spec, train).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        found = [
+            (width, pos, value, auc)
+            for width in widths
+            for averages in [dict(map(tuple, tuning.cv_metrics(tuning.cross_validate_words(spec, folded, width)).collect()))]
+            for pos, _, value in spec.grid()
+            for auc in [averages.get(pos)]
+        ]
+    finally:
+        folded.unpersist()
+    # Of equally good pairs the first one listed stands.
+    best = max(found, key=lambda r: -1.0 if r[3] is None else r[3])
+    test_auc = tuning.refit_and_test_auc(spec, train, _test(spark, data_dir), best[0], best[2])
+    return spark.createDataFrame(
+        [(spec.run_id, *r, r is best, test_auc) for r in found],
+        "run_id bigint, width int, grid_pos int, value double, avg_auc double, best boolean, test_auc double",
+    )
+
+
 def tuned_predictions(
     spark: SparkSession, data_dir: str, run_id: int = 13, out_dir: str | None = None
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import stable_dir, table_path
-from ..functions.text import space_words
+from ..functions.text import created_date, created_epoch_seconds, space_words
 from ..operators import cleaning, features, models, vocabulary
 from ..sources import labeled
 from ..sources.tables import RAW_POSTS
@@ -169,3 +169,37 @@ def stream_score_posts(spark: SparkSession, data_dir: str, out_dir: str | None =
     scored = models.score(model, stream, ("file_name", "line_no", "label", "sentence"))
     _run_to_end(_append(scored, base, "scored"))
     return spark.read.parquet(f"{base}/scored")
+
+
+def stream_daily_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Posts and positive posts per day of creation (UTC) so far: day, posts, positive.
+
+    Posts are scored as in ``stream_score_posts``; those without a readable
+    creation time are left out. A late post counts on its own day, however late:
+    the state is one total per day, so no day is ever closed. Each micro-batch
+    writes all totals anew and only the last finished ones are read, so a batch
+    that is replayed after a stop counts once.
+    """
+    base = out_dir or stable_dir(spark, "stream_daily_sentiment", table_path(data_dir, "raw_posts"))
+    model = _stream_model(spark, data_dir, f"{base}/_models")
+    posts = cleaning.clean_posts(read_post_stream(spark, data_dir), keep=("value",))
+    dated = posts.where(created_epoch_seconds("value").isNotNull()).withColumn("day", created_date("value"))
+    totals = models.score(model, dated, ("day",)).groupBy("day").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if(F.col("prediction") == 1.0).alias("positive")
+    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.coalesce(1).write.parquet(f"{base}/totals/batch_id={batch_id:09d}/attempt={uuid.uuid4().hex}")
+
+    query = (
+        totals.writeStream.outputMode("complete")
+        .option("checkpointLocation", f"{base}/_checkpoints/totals")
+        .foreachBatch(write_batch)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run_to_end(query)
+    written = _finished_attempts(spark, f"{base}/totals")
+    if not written:
+        return spark.createDataFrame([], "day date, posts bigint, positive bigint")
+    return spark.read.parquet(written[-1])

@@ -1,5 +1,7 @@
 """Streaming jobs resume exactly and end equal to the batch jobs."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from sentiflow.plans import feed
@@ -47,3 +49,42 @@ def test_score_stream_equals_batch_scoring(spark, sf0001, scratch):
         )
 
     assert rounded(streamed) == rounded(batch)
+
+
+def test_daily_totals_survive_a_stop_and_late_posts(spark, sf0001, scratch, monkeypatch):
+    import shutil
+
+    import pytest
+
+    from sentiflow.functions import text
+    from sentiflow.operators import cleaning, models
+    from sentiflow.sources.tables import read_raw_posts
+
+    feed_dir = f"{scratch}/feed"
+    posts = read_raw_posts(spark, sf0001).toPandas().sort_values("received_at")
+    schema = read_raw_posts(spark, sf0001).schema
+
+    def arrive(part):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{feed_dir}/raw_posts.parquet")
+
+    shutil.copytree(f"{sf0001}/train_lines.parquet", f"{feed_dir}/train_lines.parquet") if os.path.isdir(f"{sf0001}/train_lines.parquet") else (
+        os.makedirs(feed_dir), shutil.copy(f"{sf0001}/train_lines.parquet", feed_dir))
+    # The last third arrives first, so that two thirds of the posts are late.
+    third = len(posts) // 3
+    arrive(posts[2 * third :])
+    out = f"{scratch}/daily"
+    streams.stream_daily_sentiment(spark, feed_dir, out_dir=out)
+    arrive(posts[:third])
+    with monkeypatch.context() as patched:
+        patched.setattr(streams.uuid, "uuid4", lambda: 1 / 0)  # the batch stops before it is written
+        with pytest.raises(Exception):
+            streams.stream_daily_sentiment(spark, feed_dir, out_dir=out)
+    arrive(posts[third : 2 * third])
+    got = streams.stream_daily_sentiment(spark, feed_dir, out_dir=out)
+
+    model = streams._stream_model(spark, feed_dir, f"{out}/_models")
+    dated = cleaning.clean_posts(read_raw_posts(spark, sf0001), keep=("value",)).where(text.created_epoch_seconds("value").isNotNull())
+    scored = models.score(model, dated.withColumn("day", text.created_date("value")), ("day",))
+    want = scored.groupBy("day").agg(F.count("*"), F.sum("prediction").cast("long"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert got.columns == ["day", "posts", "positive"]

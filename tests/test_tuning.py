@@ -71,3 +71,16 @@ def test_tuned_naive_bayes_marks_the_best_candidate(spark, sf0001):
     assert len(best) == 1
     assert best[0].grid_pos == pick_best([(r.grid_pos, r.avg_auc) for r in rows])
     assert len({r.test_auc for r in rows}) == 1 and 0.0 <= rows[0].test_auc <= 1.0
+
+
+def test_widths_share_folds_and_the_best_pair_is_refitted(spark, sf0001):
+    from sentiflow.plans import training
+
+    rows = training.tune_feature_width(spark, sf0001, run_id=15, widths=(256, 1 << 14, 256)).collect()
+    assert len({(r.width, r.grid_pos) for r in rows}) == len(rows) and {r.width for r in rows} == {256, 1 << 14}
+    best = [r for r in rows if r.best]
+    assert len(best) == 1 and best[0].avg_auc == max(r.avg_auc for r in rows)
+    assert len({r.test_auc for r in rows}) == 1 and rows[0].test_auc > 0.5
+    # A width tuned alone gives the same figures, so the folds don't depend on the other widths.
+    alone = training.tune_feature_width(spark, sf0001, run_id=15, widths=(256,)).collect()
+    assert [round(r.avg_auc, 9) for r in alone] == [round(r.avg_auc, 9) for r in rows if r.width == 256]
