@@ -144,12 +144,14 @@ def fit(docs: DataFrame, per_language: int = 800, most_chars: int = 20_000) -> L
     """Learn the languages in ``docs`` (doc_id, text, lang); rows without a language are ignored.
 
     Document frequencies count every labelled text. The weights are learned on
-    about ``per_language`` texts of each language, chosen by a hash of their
-    id among those of at most ``most_chars`` characters; one in five of these
-    only sets the temperature.
+    about ``per_language`` pieces of text of each language, chosen by a hash of
+    the text's id and the piece's number; one in five of these only sets the
+    temperature. Texts of up to ``most_chars`` characters are one piece, and
+    longer ones are cut into several.
     """
     labelled = docs.select("doc_id", "text", "lang").where("lang is not null and text is not null")
-    totals = {r.lang: (r.n, r.fits) for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.length("text") <= most_chars).alias("fits")).collect()}
+    pieces = F.greatest(F.ceil(F.length("text") / most_chars), F.lit(1))
+    totals = {r.lang: (r.n, r.pieces) for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.sum(pieces).alias("pieces")).collect()}
     languages = sorted(totals)
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
@@ -183,9 +185,11 @@ def fit(docs: DataFrame, per_language: int = 800, most_chars: int = 20_000) -> L
     idf = np.full(BUCKETS, np.log(1 + n))
     idf[[r.bucket for r in counted]] = np.log((1 + n) / (1 + np.array([r.texts for r in counted]))) + 0.1
 
-    lot = F.pmod(F.xxhash64(F.lit(17), "doc_id"), F.lit(1_000_000)) / 1_000_000
-    share = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(per_language / max(1, fits))) for lang, (_, fits) in totals.items()])
-    chosen = labelled.where((F.length("text") <= most_chars) & (lot < share))
+    lot = F.pmod(F.xxhash64(F.lit(17), "doc_id", "piece"), F.lit(1_000_000)) / 1_000_000
+    share = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(per_language / int(many))) for lang, (_, many) in totals.items()])
+    # Pieces are drawn by their numbers, and only those drawn are cut out of their text.
+    drawn = labelled.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1))).where(lot < share)
+    chosen = drawn.select("doc_id", "lang", F.substring("text", F.col("piece").cast("int") * most_chars + 1, F.lit(most_chars)).alias("text"))
     rows = sorted(chosen.mapInArrow(features, "doc_id long, lang string, buckets binary, shares binary").collect(), key=lambda r: (r.doc_id or 0, r.lang, r.buckets))
     sparse = []
     for r in rows:

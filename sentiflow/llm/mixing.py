@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sentiflow.llm.store import documents, if_small, written
+from sentiflow.llm.store import documents, free_name, if_small, written
 
 # Weight at the start and at the end of training; sources take these in turn, in the order of their names.
 SCHEDULES = ((2.0, 4.0), (1.0, 1.0), (3.0, 1.0))
@@ -98,14 +98,15 @@ def curriculum(
 def in_training_order(docs: DataFrame, plan: DataFrame, position: str = "position") -> DataFrame:
     """Every document as often as the plan takes it, sorted by training position.
 
-    Keeps the columns of ``docs`` and adds ``position``; documents that the
-    plan never takes are absent.
+    Keeps the columns of ``docs`` and adds ``position``, which replaces one of
+    that name; documents that the plan never takes are absent.
     """
     names = [c for c in docs.columns if c != position]
-    slots = written(plan.where("copies > 0").select(F.struct("doc_id", "source", "size").alias("entry"), "positions"), "mix_plan")
-    keyed = docs.select(*names, F.struct("doc_id", "source", word_count().alias("size")).alias("entry_of"))
-    joined = keyed.join(if_small(slots), F.col("entry_of").eqNullSafe(F.col("entry")))
-    return joined.select(*names, F.explode("positions").alias(position)).orderBy(position, "doc_id")
+    entry, own, positions = (free_name(docs, n) for n in ("entry", "entry_of", "positions"))
+    slots = written(plan.where("copies > 0").select(F.struct("doc_id", "source", "size").alias(entry), F.col("positions").alias(positions)), "mix_plan")
+    keyed = docs.select(*names, F.struct("doc_id", "source", word_count().alias("size")).alias(own))
+    joined = keyed.join(if_small(slots), F.col(own).eqNullSafe(F.col(entry)))
+    return joined.select(*names, F.explode(positions).alias(position)).orderBy(position, "doc_id")
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,11 @@
    share a passage.
 4. What bitmaps still connect is compared in tiles again, now with the sorted
    shingle arrays, which verify each pair.
+5. A group too large for one tile is cut into blocks. Each block is compared
+   within itself, then a few members of each block's large clusters with those
+   of other blocks. This mostly connects the group; only documents outside its
+   main cluster are then compared with every block. So the rows that move grow
+   with the group, not with its square.
 
 Nothing is sampled or capped: every pair above the threshold is connected.
 """
@@ -21,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentiflow.llm.buckets import by_owner, joined, runs
@@ -36,6 +41,8 @@ TILE_ROWS, TILE_SHINGLES = 4096, 1 << 20
 BITMAP_SHARE = 64
 # Part keys that a task gathers before it passes them on.
 GATHER_KEYS = 1 << 21
+# So many members of a block's cluster stand for it in other blocks, if it has at least so many documents.
+ENVOYS, CLUSTER_ROWS = 8, 128
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> list[np.ndarray]:
@@ -202,19 +209,19 @@ def bitmap(shingles: np.ndarray, largest: int) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
-def linked_rows(ids: np.ndarray, sizes: np.ndarray, maps: np.ndarray, half: np.ndarray, percent: int, sets: list[np.ndarray] | None = None) -> tuple[list[int], list[int]]:
+def linked_rows(ids: np.ndarray, sizes: np.ndarray, maps: np.ndarray, half: np.ndarray, known: np.ndarray, percent: int, sets: list[np.ndarray] | None = None) -> tuple[list[int], list[int]]:
     """Pairs of ids that connect all linked rows of a tile: a spanning forest of the links.
 
     Rows are linked when their bitmaps allow for enough overlap and, where
-    ``sets`` are given, when these overlap enough. Pairs already connected are
-    not compared again. ``half`` marks the two sides of a tile between two
+    ``sets`` are given, when these overlap enough. Pairs already connected, in
+    this tile or by the same number in ``known``, are not compared. ``half`` marks the two sides of a tile between two
     blocks; pairs within a block belong to its own tile unless all rows are on
     one side.
     """
     order = np.argsort(sizes, kind="stable")
     ids, sizes, maps, half = ids[order], sizes[order], maps[order], half[order]
     two_sided = half.any() and not half.all()
-    group, left, right = np.arange(len(ids)), [], []
+    group, left, right = np.unique(known[order], return_inverse=True)[1], [], []
     for i in range(len(ids) - 1):
         last = int(np.searchsorted(sizes, sizes[i] * 100 // percent, "right"))
         near = np.arange(i + 1, last)
@@ -242,25 +249,26 @@ def _tile_links(tiles: DataFrame, percent: int, exact: bool) -> DataFrame:
     """Links found in each tile; tiles arrive one after the other, sorted by their key."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, held, half, sizes = None, [], [], [], []
+        key, ids, held, half, sizes, known = None, [], [], [], [], []
 
         def close() -> Iterator[pa.RecordBatch]:
             if len(ids) > 1:
                 sets = [np.frombuffer(h, dtype=np.uint64) for h in held]
                 maps = np.stack([bitmap(s, max(sizes)) for s in sets] if exact else sets)
-                a, b = linked_rows(np.array(ids), np.array(sizes), maps, np.array(half), percent, sets if exact else None)
+                a, b = linked_rows(np.array(ids), np.array(sizes), maps, np.array(half), np.array(known), percent, sets if exact else None)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
         for batch in batches:
-            columns = [batch.column(n).to_pylist() for n in ("family", "band", "low", "high", "doc_id", "side", "size")]
-            for *own, doc, side, size, content in zip(*columns, batch.column("held")):
+            columns = [batch.column(n).to_pylist() for n in ("family", "band", "low", "high", "doc_id", "side", "size", "cluster")]
+            for *own, doc, side, size, cluster, content in zip(*columns, batch.column("held")):
                 if own != key:
                     yield from close()
-                    key, ids, held, half, sizes = own, [], [], [], []
+                    key, ids, held, half, sizes, known = own, [], [], [], [], []
                 ids.append(doc)
                 held.append(content.as_buffer())
                 half.append(bool(side))
                 sizes.append(size)
+                known.append(cluster)
         yield from close()
 
     return tiles.mapInArrow(run, "a long, b long")
@@ -280,9 +288,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     firsts = groups.where("first is not null").select(F.col("first").alias("doc_id"))
     stars = _agreeing(sets.join(if_small(firsts), "doc_id", "left_semi").select("doc_id", "keys"))
     alike = written(_family_rows(docs, components(stars), width, percent, exact=False), "bitmaps")
-    close = components(_tile_links(_tiles(alike, BITMAP_SHARE), percent, exact=False))
-    # The shingles of the few documents left are cheaper to compute twice than to store.
-    links = components(_tile_links(_tiles(_family_rows(docs, close, width, percent, exact=True)), percent, exact=True))
+    close = _connected(alike, percent, exact=False)
+    links = _connected(written(_family_rows(docs, close, width, percent, exact=True), "shingles"), percent, exact=True)
 
     same = groups.where("copies > 1").drop("copies")
     linked = links.select(F.col("node").alias("first"), "component")
@@ -312,23 +319,62 @@ def _family_rows(docs: DataFrame, families: DataFrame, width: int, percent: int,
     return texts.mapInArrow(run, "family long, band int, doc_id long, size long, held binary")
 
 
-def _tiles(rows: DataFrame, share: int = 1) -> DataFrame:
-    """The rows of each tile: family, size band, the tile's two blocks and the row's side.
+def _blocks(exact: bool) -> F.Column:
+    """How many blocks a group of rows is cut into; bitmaps take little space, so they may stand for more shingles."""
+    shingles = TILE_SHINGLES * (1 if exact else BITMAP_SHARE)
+    return F.greatest(F.ceil(F.count(F.lit(1)) / TILE_ROWS), F.ceil(F.sum("size") / shingles)).cast("int")
 
-    A family's band with many rows or shingles is dealt into blocks, and each
-    pair of blocks is a tile, so no task holds more than two blocks at once.
-    Rows that take only a part of the space of shingles, one in ``share``, may
-    stand for more of them.
-    """
-    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / TILE_ROWS), F.ceil(F.sum("size") / (TILE_SHINGLES * share)))
-    totals = written(rows.groupBy("family", "band").agg(blocks.cast("int").alias("blocks"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "tile_blocks")
-    dealt = rows.join(if_small(totals), ["family", "band"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    return (
-        dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .select("family", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id", (F.col("block") > F.col("other")).alias("side"), "size", "held")
-        .repartition("family", "band", "low", "high")
-        .sortWithinPartitions("family", "band", "low", "high")
+
+def _block(count: str) -> F.Column:
+    return F.pmod(F.xxhash64("doc_id"), count).cast("int")
+
+
+def _tile_rows(rows: DataFrame, low: F.Column, high: F.Column, side: F.Column, cluster: str = "doc_id") -> DataFrame:
+    """Rows for ``_tile_links``, with each tile's rows together."""
+    keys = ["family", "band", "low", "high"]
+    placed = rows.select("family", "band", low.alias("low"), high.alias("high"), side.alias("side"), "doc_id", "size", F.col(cluster).alias("cluster"), "held")
+    return placed.repartition(*keys).sortWithinPartitions(*keys)
+
+
+def _each(count: str) -> F.Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _connected(rows: DataFrame, percent: int, exact: bool) -> DataFrame:
+    """node and component of all linked documents among ``rows``, a written table of families, bands and sets."""
+    group = ["family", "band"]
+    totals = written(rows.groupBy(*group).agg(_blocks(exact).alias("blocks"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "tile_blocks")
+    dealt = rows.join(if_small(totals), group).withColumn("block", _block("blocks"))
+    links = written(_tile_links(_tile_rows(dealt, F.col("block"), F.col("block"), F.lit(False)), percent, exact), "block_links")
+    if not totals.where("blocks > 1").head(1):
+        return components(links)
+
+    def clusters(found: DataFrame) -> DataFrame:
+        """The rows of groups with several blocks, and the smallest document that each is connected with."""
+        known = if_small(found.withColumnRenamed("node", "doc_id"))
+        return dealt.where("blocks > 1").join(known, "doc_id", "left").withColumn("cluster", F.coalesce("component", "doc_id")).drop("component")
+
+    placed = clusters(components(links))
+    own = Window.partitionBy(*group, "block", "cluster")
+    envoys = (
+        placed.select(*group, "block", "cluster", "doc_id").withColumn("members", F.count(F.lit(1)).over(own))
+        .where(F.col("members") >= CLUSTER_ROWS).withColumn("nth", F.row_number().over(own.orderBy(F.xxhash64("doc_id"), "doc_id")))
+        .where(F.col("nth") <= ENVOYS).select(*group, "doc_id").distinct()
     )
+    envoys = written(placed.join(if_small(written(envoys, "envoys")), [*group, "doc_id"]).drop("blocks", "block"), "envoy_rows")
+    dealt_envoys = envoys.join(if_small(envoys.groupBy(*group).agg(_blocks(exact).alias("blocks"))), group).withColumn("block", _block("blocks")).withColumn("other", _each("blocks"))
+    pairs = _tile_rows(dealt_envoys, F.least("block", "other"), F.greatest("block", "other"), F.col("block") > F.col("other"), "cluster")
+    links = links.union(written(_tile_links(pairs, percent, exact), "envoy_links"))
+
+    placed = clusters(components(links))
+    counted = placed.groupBy(*group, "cluster").agg(F.count(F.lit(1)).alias("members"))
+    main = written(counted.groupBy(*group).agg(F.max_by("cluster", F.struct("members", "cluster")).alias("main")), "main_clusters")
+    outside = placed.join(if_small(main), group).where("cluster <> main")
+    rest = written(outside.groupBy(*group).agg(_blocks(exact).alias("parts")), "outside_blocks")
+    asking = outside.join(if_small(rest), group).withColumn("part", _block("parts")).withColumn("other", _each("blocks")).select(*placed.columns, "part", "other", F.lit(False).alias("asked"))
+    asked = placed.join(if_small(rest), group).withColumn("part", _each("parts")).select(*placed.columns, "part", F.col("block").alias("other"), F.lit(True).alias("asked"))
+    last = _tile_rows(asking.union(asked), F.col("part"), F.col("other"), F.col("asked"), "cluster")
+    return components(links.union(written(_tile_links(last, percent, exact), "outside_links")))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

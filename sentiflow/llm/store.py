@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +46,20 @@ def with_fields(df: DataFrame, **added: str) -> T.StructType:
     return T.StructType(kept + [T.StructField(n, T._parse_datatype_string(t)) for n, t in added.items()])
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame], *names: str) -> DataFrame:
+    """Apply ``step``, which adds or replaces columns of these names, and return the columns of ``docs`` as they were."""
+    aside = {c: free_name(docs, f"{c}_own") for c in docs.columns if c.lower() in names}
+    return step(docs.withColumnsRenamed(aside)).select(*(F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns))
+
+
 def id_remainder(doc_id: str, modulus: int) -> Column:
     """crc32 of the id as text, modulo ``modulus``: a fold that any system can recompute."""
     return F.crc32(F.col(doc_id).cast("string")) % modulus

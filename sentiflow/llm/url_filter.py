@@ -13,11 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.llm.store import if_small, written
+from sentiflow.llm.store import free_name, if_small, written
 
 # A rule holds for a host with all its subdomains, and for paths that start with the rule's.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
+# Rounds of the spread between two stored tables of masses.
+ROUNDS_PER_TABLE = 6
+
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -61,11 +64,13 @@ def host_links(pages: DataFrame) -> DataFrame:
     return out.unionByName(under).unionByName(back).where("source <> target and source <> '' and target <> ''").distinct()
 
 
-def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 8) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, most_rounds: int = 300) -> DataFrame:
     """Trust and distrust of every host that either reaches: host, trust, distrust.
 
     ``seeds`` has host, allowed and blocked (how much each is known for); each
-    kind starts with a total of 1. Distrust runs against the links.
+    kind starts with a total of 1. Distrust runs against the links. Rounds
+    follow each other until the masses of all hosts together change by less than
+    ``tolerance``; if they never do, that is an error.
     """
     ways = links.select(F.lit("trust").alias("kind"), "source", "target").union(links.select(F.lit("distrust"), F.col("target"), F.col("source")))
     fan = ways.groupBy("kind", "source").agg(F.count(F.lit(1)).alias("fan"))
@@ -75,11 +80,18 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: in
         seeds.select(F.lit("distrust"), "host", F.col("blocked") / (total.blocked or 1))
     )
     start = written(start.where("mass > 0"), "host_seeds")
-    now = start
-    for _ in range(rounds):
-        passed = ways.join(now.withColumnRenamed("host", "source"), ["kind", "source"]).select("kind", F.col("target").alias("host"), (damping * F.col("mass") / F.col("fan")).alias("mass"))
-        kept = start.withColumn("mass", F.col("mass") * (1 - damping))
-        now = written(passed.unionByName(kept).groupBy("kind", "host").agg(F.sum("mass").alias("mass")), "host_mass")
+    now, moved, rounds = start, 1.0, 0
+    while moved >= tolerance:
+        if rounds >= most_rounds:
+            raise RuntimeError(f"trust did not settle within {most_rounds} rounds")
+        before = now
+        for _ in range(ROUNDS_PER_TABLE):
+            passed = ways.join(now.withColumnRenamed("host", "source"), ["kind", "source"]).select("kind", F.col("target").alias("host"), (damping * F.col("mass") / F.col("fan")).alias("mass"))
+            kept = start.withColumn("mass", F.col("mass") * (1 - damping))
+            now = passed.unionByName(kept).groupBy("kind", "host").agg(F.sum("mass").alias("mass"))
+        now, rounds = written(now, "host_mass"), rounds + ROUNDS_PER_TABLE
+        change = now.unionByName(before.withColumn("mass", -F.col("mass"))).groupBy("kind", "host").agg(F.abs(F.sum("mass")).alias("change"))
+        moved = change.agg(F.sum("change")).first()[0] or 0.0
     mass = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("mass"))), F.lit(0.0)).alias(kind)
     return now.groupBy("host").agg(mass("trust"), mass("distrust"))
 
@@ -91,10 +103,15 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, margin: fl
     rules allow or block is what it is known for. Without a rule, a host is blocked if its
     distrust exceeds its trust by more than ``margin`` times an average host's
     share; unknown hosts and pages without a host are allowed.
+
+    Every row is judged, repeated ones and those without an id too. A null url
+    has an empty host and path, and null html holds no links. Columns of the
+    added names are replaced.
     """
+    own = free_name(pages, "own_rule")
     named = pages.withColumns({"host": url_host(), "path": url_path()})
-    named = named.withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules))
-    verdict = F.col("_rule.verdict")
+    named = named.withColumn(own, longest_rule(F.col("host"), F.col("path"), rules))
+    verdict = F.col(f"{own}.verdict")
     seeds = written(
         named.where("host <> ''").groupBy("host").agg(*[(F.count_if(verdict == kind) / F.count(F.lit(1))).alias(f"{kind}ed") for kind in ("allow", "block")]), "host_rules"
     )
@@ -103,7 +120,7 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, margin: fl
     doubted = F.col("distrust") - F.col("trust") > margin * average
     return named.drop("trust", "distrust").join(if_small(hosts), "host", "left").select(
         *[c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "trust", "distrust")],
-        "host", "path", F.col("_rule.rule").alias("rule"),
+        "host", "path", F.col(f"{own}.rule").alias("rule"),
         F.coalesce(verdict, F.when(doubted, "block").otherwise("allow")).alias("verdict"), "trust", "distrust",
     )
 

@@ -74,10 +74,34 @@ def test_similar_documents_equals_all_pairs(docs, texts, width, percent):
 
 def test_tiles_split_in_blocks_find_the_same_groups(docs, monkeypatch):
     whole = {tuple(r) for r in ngram_join.similar_documents(docs).collect()}
-    monkeypatch.setattr(ngram_join, "TILE_ROWS", 2)
+    monkeypatch.setattr(ngram_join, "TILE_ROWS", 3)
+    monkeypatch.setattr(ngram_join, "CLUSTER_ROWS", 2)
     assert {tuple(r) for r in ngram_join.similar_documents(docs).collect()} == whole
 
 
+def test_rows_moved_for_a_large_group_grow_with_it(spark, monkeypatch):
+    rng, moved, links = random.Random(9), [], ngram_join._tile_links
+    base = sentence(rng, 100).split()
+
+    def counted(tiles, percent, exact):
+        moved[-1] += tiles.count()
+        return links(tiles, percent, exact)
+
+    monkeypatch.setattr(ngram_join, "_tile_links", counted)
+    monkeypatch.setattr(ngram_join, "TILE_ROWS", 50)
+    monkeypatch.setattr(ngram_join, "CLUSTER_ROWS", 10)
+    monkeypatch.setattr(ngram_join, "ENVOYS", 2)
+    for n in (300, 1200):
+        rows = []
+        for i in range(n):
+            at = rng.randrange(100)
+            rows.append((i, " ".join(base[:at] + [f"edit{i}"] + base[at + 1 :])))
+        moved.append(0)
+        groups = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert {r.component_id for r in groups.collect()} == {0}
+    assert moved[1] < 5 * moved[0]
+
+
 def test_repeated_text_equals_search_of_every_stretch(docs, texts):
     first, want = {}, {}
     raw = [(t or "").encode() for t in texts]
@@ -291,3 +315,56 @@ def test_repeated_and_missing_ids_give_results_for_every_row(spark, docs):
     assert ngram_join.similar_documents(twice).count() == n
     assert repeated_text.without_repeats(twice).count() == n
     assert token_counts.count_tokens(twice).count() == n
+
+
+def test_trust_settles_far_from_the_seeds(spark):
+    # A chain of made-up hosts, each linking to the next; the last one is blocked.
+    hosts = [f"h{i}x" for i in range(13)] + ["bad.net"]
+    rows = [(i, f"http://{h}/", f'<a href="http://{after}/">') for i, (h, after) in enumerate(zip(hosts, hosts[1:] + ["h0x"]))]
+    pages = spark.createDataFrame([(*r, "kept") for r in rows[:-1]] + [(13, "http://bad.net/", "", "kept")], "page_id long, url string, html string, own_rule string")
+    got = {r.host: r for r in url_filter.judge(pages).collect()}
+    assert all(got[h].distrust > 0 and got[h].verdict == "block" and got[h].own_rule == "kept" for h in hosts)
+
+    links = np.zeros((14, 14))
+    links[np.arange(1, 14), np.arange(13)] = 1  # distrust runs from each host to the one that links to it
+    start = np.eye(14)[13] * 0.15
+    want = np.linalg.solve(np.eye(14) - 0.85 * links.T, start)
+    assert np.allclose([got[h].distrust for h in hosts], want, atol=1e-3)
+
+
+def test_a_language_with_long_texts_only_is_learned(spark):
+    rng = random.Random(3)
+    kinds = {"aa": tuple("bado kuru mina sopa".split()), "bb": tuple("strix gleft wrond thump".split())}
+    rows = [(i, sentence(rng, 12 if i % 2 else 4000, kinds[k]), k) for i in range(80) for k in [("aa", "bb")[i % 2]]]
+    model = language_id.fit(spark.createDataFrame(rows[:60], "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([(i, t) for i, t, _ in rows[60:]], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language_id.identify(asked, model).collect()} == {i: k for i, _, k in rows[60:]}
+
+
+def test_whole_pipeline_keeps_the_callers_columns(spark, tmp_path, monkeypatch):
+    # Made-up texts with a made-up insult, copies and benchmark passages.
+    rng = random.Random(11)
+    rows = [(i, sentence(rng, 60) + (" you grumblefoot" if i % 5 == 0 else ""), "en", f"s{i % 3}") for i in range(300)]
+    rows += [(300 + i, rows[i + 1][1], "en", "s1") for i in range(3)]
+    item = sentence(rng, 40)
+    rows += [(400, f"{sentence(rng, 20)} {item} {sentence(rng, 5)}", "en", "s2"), (401, None, None, None), (402, "", "en", "s0")]
+    added = ("score", "rejected", "position", "positions", "entry", "entry_of", "own_rule")
+    spark.createDataFrame([(*r, *(f"{n}{r[0]}" for n in added)) for r in rows], "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} string" for n in added)).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(250)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept, stages = {}, []
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        def watched(session, docs, data_dir, name=name, stage=stage):
+            out = stage(session, docs, data_dir)
+            assert out.columns == docs.columns
+            kept[name] = out.select("doc_id", *added).collect()
+            assert all(r[n] == f"{n}{r.doc_id}" for r in kept[name] for n in added)
+            return out
+        stages.append((name, watched))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages + corpus_pipeline.STAGES[-1:])
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    ids = {name: {r.doc_id for r in found} for name, found in kept.items()}
+    assert len({i for i in range(0, 300, 5)} & ids["toxicity"]) <= 3 and {401, 402} <= ids["toxicity"]
+    assert not {300, 301, 302} & ids["near_duplicates"] and 400 in ids["near_duplicates"] and 400 not in ids["decontamination"]
+    assert {d for r in packed for d in r.doc_ids} == ids["mixing"] < ids["decontamination"] - {401}
+    assert len(ids["mixing"]) > len(ids["decontamination"]) / 2
