@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.llm import decontamination, mixing, ngram_join, packing, toxicity
-from sentiflow.llm.store import documents, if_small, written, written_order
+from sentiflow.llm.store import documents, if_small, keeping_columns, written, written_order
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose toxicity score reaches the threshold of their language."""
+    """Drop documents whose toxicity score reaches the threshold of their language.
+
+    Rows are judged one by one, repeated ids and rows without an id too. Null
+    and empty texts score low and stay.
+    """
     model = toxicity.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return toxicity.score(docs, model).where(~F.col("rejected")).select(*docs.columns)
+    return keeping_columns(docs, lambda rows: toxicity.score(rows, model).where(~F.col("rejected")), "score", "rejected")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,13 +36,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark.
+
+    All rows of such a document's id go; rows without an id and those of fewer than five words stay.
+    """
     return decontamination.without_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat and order the documents by the curriculum of their sources."""
-    return mixing.in_training_order(docs, mixing.curriculum(docs)).select(*docs.columns)
+    """Repeat and order the documents by the curriculum of their sources.
+
+    A null source is a source of its own. Texts without words are never taken;
+    rows that agree in id, source and size are taken equally often.
+    """
+    return keeping_columns(docs, lambda rows: mixing.in_training_order(rows, mixing.curriculum(rows)), "position")
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
