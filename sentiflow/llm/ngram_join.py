@@ -36,7 +36,7 @@ from sentiflow.llm.textbytes import Hasher, mix, slices, words
 
 BAND_RATIO = 1.6
 # Tiles hold about this many documents and shingles at most.
-TILE_ROWS, TILE_SHINGLES = 4096, 1 << 20
+TILE_ROWS, TILE_SHINGLES = 16384, 1 << 22
 # A set's bitmap takes at most a sixty-fourth of the space of its shingles.
 BITMAP_SHARE = 64
 # Part keys that a task gathers before it passes them on.
@@ -289,7 +289,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     stars = _agreeing(sets.join(if_small(firsts), "doc_id", "left_semi").select("doc_id", "keys"))
     alike = written(_family_rows(docs, components(stars), width, percent, exact=False), "bitmaps")
     close = _connected(alike, percent, exact=False)
-    links = _connected(written(_family_rows(docs, close, width, percent, exact=True), "shingles"), percent, exact=True)
+    # The shingles of the few documents left are cheaper to compute twice than to store.
+    links = _connected(_family_rows(docs, close, width, percent, exact=True), percent, exact=True)
 
     same = groups.where("copies > 1").drop("copies")
     linked = links.select(F.col("node").alias("first"), "component")
@@ -341,18 +342,19 @@ def _each(count: str) -> F.Column:
 
 
 def _connected(rows: DataFrame, percent: int, exact: bool) -> DataFrame:
-    """node and component of all linked documents among ``rows``, a written table of families, bands and sets."""
+    """node and component of all linked documents among ``rows`` of families, bands and sets."""
     group = ["family", "band"]
     totals = written(rows.groupBy(*group).agg(_blocks(exact).alias("blocks"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "tile_blocks")
     dealt = rows.join(if_small(totals), group).withColumn("block", _block("blocks"))
     links = written(_tile_links(_tile_rows(dealt, F.col("block"), F.col("block"), F.lit(False)), percent, exact), "block_links")
     if not totals.where("blocks > 1").head(1):
         return components(links)
+    large = written(dealt.where("blocks > 1"), "large_groups")
 
     def clusters(found: DataFrame) -> DataFrame:
         """The rows of groups with several blocks, and the smallest document that each is connected with."""
         known = if_small(found.withColumnRenamed("node", "doc_id"))
-        return dealt.where("blocks > 1").join(known, "doc_id", "left").withColumn("cluster", F.coalesce("component", "doc_id")).drop("component")
+        return large.join(known, "doc_id", "left").withColumn("cluster", F.coalesce("component", "doc_id")).drop("component")
 
     placed = clusters(components(links))
     own = Window.partitionBy(*group, "block", "cluster")
