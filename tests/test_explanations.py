@@ -109,3 +109,13 @@ def test_weeks_begin_on_monday(spark, sf0001):
     assert len(found) > 5 and all(r.week.weekday() == 0 and 0 < r.auc < 1 for r in found)
     assert sum(r.auc for r in found[-6:]) / 6 > 0.65
     assert sorted(r.n_train for r in found) == [r.n_train for r in sorted(found, key=lambda r: r.week)]
+
+
+def test_naive_bayes_table_equals_plain_counts(spark):
+    rows = lines(random.Random(4), 120)
+    train = spark.createDataFrame(rows, "file_name string, line_no long, label int, sentence string")
+    table = training.naive_bayes_table(train, 64).toPandas()
+    counts = [sum(r[2] == k for r in rows) for k in (0, 1)]
+    for label, part in table.groupby("label"):
+        assert len(part) == 64 and sum(map(math.exp, part.log_likelihood)) == pytest.approx(1)
+        assert part.log_prior.unique() == pytest.approx([math.log(counts[label] + 1) - math.log(sum(counts) + 2)])
