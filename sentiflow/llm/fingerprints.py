@@ -1,11 +1,13 @@
 """Document fingerprints from the terms that tell documents apart.
 
 Terms that occur in a middling share of documents are kept: the rest are noise
-or say nothing. Several times over, the vocabulary is dealt at random into
-4,096 numbered lexicons. For each deal, a fingerprint holds the hash of the
-document's sorted terms in the first lexicon that has any. Texts that share
-most of their terms then agree in most hashes, whatever their length.
-Everything runs as built-in functions.
+or say nothing. The vocabulary is dealt at random into fixed lexicons, and a
+fingerprint holds one hash for each: that of the document's sorted, distinct
+terms in it. A change to a text then alters only the hashes of the lexicons
+that hold the changed terms. So that a long document does not change in all of
+them at once, it is described by lexicons from a smaller part of the
+vocabulary, chosen by its number of terms. Everything runs as built-in
+functions.
 """
 
 from __future__ import annotations
@@ -18,71 +20,110 @@ from pyspark.sql.window import Window
 
 from sentiflow.llm.store import documents, if_small, written
 
-# How often the vocabulary is dealt. Each deal numbers a term by 12 bits of its hash, 5 bits further on.
-DEALS = 10
-BUCKET_BITS = 18
-# Terms in more than this share of the documents, or in fewer than so many, are left out.
-MOST_SHARE, LEAST_TEXTS = 0.2, 2
-# Documents that follow each other are dealt into runs of about this many.
-RUN = 2048
+# The vocabulary is dealt into so many lexicons, a power of two.
+LEXICONS = 32
+# Terms in more or less than these shares of the documents, or in one document only, are left out.
+MOST_SHARE, LEAST_SHARE, LEAST_TEXTS = 0.2, 0.001, 2
+# Documents that follow each other are dealt into runs of about this many, as long as there are not too many runs.
+RUN, MOST_RUNS = 2048, 1 << 14
 
 
-def terms(text: Column) -> Column:
-    """Hashes of the words of a text, letters and digits in lower case; one may be the empty word."""
-    return F.transform(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: F.xxhash64(w))
+def once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """Apply ``then`` to a value that is computed a single time however often ``then`` uses it."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
 
 
-def _bucket(term: Column) -> Column:
-    return F.shiftrightunsigned(term, 64 - BUCKET_BITS)
+def terms(text: Column) -> Column:
+    """Hashes of the distinct words of a text: letters and digits, in lower case."""
+    words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"))
+    return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def lexicon(docs: DataFrame) -> Column:
-    """A constant array with one bit for each hash bucket, set if its terms lie within the band.
+class Band:
+    """The terms that occur in a middling share of ``docs``, counted over all of them.
 
-    Counts every document. Terms share buckets, so a rare term may be kept
-    for a neighbour's sake; the array's size does not grow with the corpus.
+    A term has to occur in a thousandth of the documents, so there are at most
+    a thousand times as many terms as an average document has, however large
+    the corpus. That bound lets every task hold them, as a constant array of
+    small buckets.
     """
-    counts = docs.select(F.explode(F.array_distinct(F.transform(terms(F.col("text")), _bucket))).alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("texts"))
-    kept = counts.where((F.col("texts") >= LEAST_TEXTS) & (F.col("texts") <= max(LEAST_TEXTS, MOST_SHARE * docs.count())))
-    words = kept.groupBy(F.shiftright("bucket", 6).cast("int").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bucket & 63 as int))")).alias("bits"))
-    bits = {r.word: r.bits for r in words.collect()}
-    return F.lit([bits.get(k, 0) for k in range(1 << (BUCKET_BITS - 6))]).cast("array<bigint>")
 
+    def __init__(self, docs: DataFrame) -> None:
+        total = docs.count()
+        counts = docs.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
+        least = max(LEAST_TEXTS, LEAST_SHARE * total)
+        kept = written(counts.where(F.col("texts").between(least, max(least, MOST_SHARE * total))).select("term"), "band_terms")
+        self.bits = max(1, (kept.count() // 4).bit_length())
+        buckets = kept.groupBy(self._bucket(F.col("term")).alias("bucket")).agg(F.to_json(F.collect_list("term")).alias("terms"))
+        found = {r.bucket: r.terms for r in buckets.collect()}
+        self.buckets = F.from_json(F.lit(f"[{','.join(found.get(k, '[]') for k in range(1 << self.bits))}]"), "array<array<bigint>>")
 
-def once(value: Column, then: Callable[[Column], Column]) -> Column:
-    """Apply ``then`` to a value that is computed a single time however often ``then`` uses it."""
-    return F.get(F.transform(F.array(value), then), F.lit(0))
+    def _bucket(self, term: Column) -> Column:
+        return F.call_function("shiftrightunsigned", term, F.lit(64 - self.bits)).cast("int")
 
+    def holds(self, term: Column) -> Column:
+        return F.array_contains(F.get(self.buckets, self._bucket(term)), term)
 
-def fingerprint(text: Column, kept: Column) -> Column:
-    """An array of hashes, one for each deal of the vocabulary.
 
-    A text without any term in the band is described by all its terms, and an
-    empty text by the empty word.
+def fingerprint(text: Column, band: Band) -> Column:
+    """The level of a text and its hashes in the lexicons of this level and the next.
+
+    At level n the lexicons cover the 2^n-th part of the vocabulary, and a text
+    has one term in each at most, on average. A hash is 0 where a text has no
+    term in a lexicon. A text without any term in the band is described by all
+    its terms; an empty text has level 0 and no hash but 0.
     """
 
-    def in_band(term: Column) -> Column:
-        bucket = _bucket(term)
-        return F.call_function("shiftrightunsigned", F.get(kept, F.shiftright(bucket, 6).cast("int")), bucket.bitwiseAND(63).cast("int")).bitwiseAND(1) == 1
+    def hashed(own: Column) -> Column:
+        return F.when(F.size(own) > 0, F.pmod(F.xxhash64(own), F.lit(0xFFFF)) + 1).otherwise(0).cast("int")
+
+    def at_level(own: Column, level: Column) -> Column:
+        covered = F.filter(own, lambda t: F.pmod(t, F.pow(F.lit(2), level).cast("long")) == 0)
 
-    def first_lexicon(own: Column, deal: int) -> Column:
-        number = F.lit(0xFFF << (5 * deal))
-        lowest = F.array_min(F.transform(own, lambda t: t.bitwiseAND(number)))
-        return once(lowest, lambda low: F.xxhash64(F.array_sort(F.array_distinct(F.filter(own, lambda t: t.bitwiseAND(number) == low)))))
+        def of_lexicon(some: Column, number: Column) -> Column:
+            return once(F.filter(some, lambda t: F.shiftrightunsigned(t, 32).bitwiseAND(LEXICONS - 1) == number), hashed)
 
-    def hashes(own: Column) -> Column:
-        return F.array(*[first_lexicon(own, k) for k in range(DEALS)])
+        return once(covered, lambda some: F.transform(F.sequence(F.lit(0), F.lit(LEXICONS - 1)), lambda k: of_lexicon(some, k)))
 
-    return once(terms(text), lambda words: once(F.filter(words, in_band), lambda band: once(F.when(F.size(band) > 0, band).otherwise(words), hashes)))
+    def describe(own: Column) -> Column:
+        share = F.floor(F.size(own) / LEXICONS)
+        level = F.when(share > 0, F.length(F.bin(share))).otherwise(0)
+        return F.struct(level.alias("level"), F.concat(at_level(own, level), at_level(own, level + 1)).alias("hashes"))
 
+    return once(terms(text), lambda words: once(F.filter(words, band.holds), lambda kept: once(F.array_sort(F.when(F.size(kept) > 0, kept).otherwise(words)), describe)))
 
-def likeness(a: Column | str, b: Column | str) -> Column:
-    """Share of hashes in which two fingerprints agree."""
-    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / F.lit(float(DEALS))
+
+def likeness(a: str, b: str) -> Column:
+    """Share of the lexicons with terms of either text in which two fingerprints agree, at the first level that both have.
+
+    Texts without such a level differ by more than twice in their number of
+    terms and count as 0; two texts without terms count as 1.
+    """
+    level = F.greatest(F.col(f"{a}.level"), F.col(f"{b}.level"))
+    hashes = [F.slice(F.col(f"{c}.hashes"), (level - F.col(f"{c}.level")) * LEXICONS + 1, F.lit(LEXICONS)) for c in (a, b)]
+    pairs = F.filter(F.arrays_zip(hashes[0].alias("x"), hashes[1].alias("y")), lambda p: (p.x > 0) | (p.y > 0))
+    shared = once(pairs, lambda used: F.when(F.size(used) > 0, F.size(F.filter(used, lambda p: p.x == p.y)) / F.size(used)))
+    apart = F.abs(F.col(f"{a}.level") - F.col(f"{b}.level")) > 1
+    return F.when(apart, 0.0).otherwise(F.coalesce(shared, (F.col(a) == F.col(b)).cast("double")))
 
 
 def as_text(prints: str) -> Column:
-    return F.array_join(F.transform(prints, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
+    """The level in two hexadecimal digits, then four for each hash."""
+    digits = F.transform(f"{prints}.hashes", lambda h: F.lpad(F.lower(F.hex(h)), 4, "0"))
+    return F.concat(F.lpad(F.lower(F.hex(f"{prints}.level")), 2, "0"), F.array_join(digits, ""))
+
+
+def _run(docs: DataFrame) -> Column:
+    """Number of the run that a row's doc_id lies in; runs have similar numbers of rows, wherever their ids lie."""
+    runs = min(MOST_RUNS, -(-docs.count() // RUN))
+    if runs < 2:
+        return F.when(F.col("doc_id").isNull(), -1).otherwise(0)
+    found = docs.agg(F.percentile_approx("doc_id", [k / runs for k in range(1, runs)], 20 * runs).alias("bounds")).first().bounds or []
+    bounds = F.split(F.lit(",".join(map(str, found))), ",").cast("array<bigint>")
+    # A binary search for the number of bounds up to the id; a place past the last bound gives null, which counts as no.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(runs.bit_length()))])
+    place = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) <= F.col("doc_id"), at + step).otherwise(at))
+    return F.when(F.col("doc_id").isNull(), -1).otherwise(place)
 
 
 def with_next(docs: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -94,10 +135,7 @@ def with_next(docs: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> Data
     the run before. Equal ids follow each other by their text; rows without an
     id come last.
     """
-    span = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("n")).first()
-    low, high = span.low or 0, span.high or 0
-    width = max(1, -(-(high - low + 1) * RUN // max(1, span.n)))
-    dealt = docs.withColumn("run", F.coalesce(F.floor((F.col("doc_id") - low) / width), F.lit(-1)))
+    dealt = docs.withColumn("run", _run(docs))
     firsts = written(dealt.groupBy("run").agg(F.max("doc_id").alias("first_id")), "run_firsts")
     heads = derive(
         dealt.join(if_small(firsts.withColumnRenamed("run", "of")), (F.col("run") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("first_id"))).groupBy("run").agg(F.min("text").alias("text"))
@@ -111,23 +149,25 @@ def with_next(docs: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> Data
     heads = written(follows.join(heads, "run").select(F.col("before").alias("run"), F.lit(True).alias("ends"), value.alias("head")), "run_heads")
     inside = Window.partitionBy("run").orderBy(F.col("doc_id").desc_nulls_last(), "text")
     led = rows.withColumn("next", F.lead(value).over(inside)).withColumn("ends", F.col("next").isNull())
-    return led.join(if_small(heads, most=10_000), ["run", "ends"], "left").select("doc_id", *own, F.coalesce("next", "head").alias("next"))
+    return led.join(if_small(heads), ["run", "ends"], "left").select("doc_id", *own, F.coalesce("next", "head").alias("next"))
 
 
 def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint every document and an edited copy whose last third comes from the next document.
 
     Returns doc_id, n_chars, edited_sha256, both fingerprints, and how alike
-    the document's is to the edited copy's and to the next document's.
+    the document's is to the edited copy's and to the next document's. Null
+    texts count as empty; rows that repeat an id, or have none, are
+    fingerprinted one by one.
     """
     docs = documents(spark, data_dir, "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    kept = lexicon(docs)
-    pairs = with_next(docs, lambda df: df.withColumn("print", fingerprint(F.col("text"), kept)))
+    band = Band(docs)
+    pairs = with_next(docs, lambda df: df.withColumn("print", fingerprint(F.col("text"), band)))
     length = F.length("text")
     changed = F.floor(length / 3).cast("int")
-    edited = pairs.withColumn("edited", F.concat(F.substring("text", F.lit(1), length - changed), F.substring("next.text", F.lit(1), changed)))
-    return edited.withColumn("edited_print", fingerprint(F.col("edited"), kept)).select(
+    edited = pairs.withColumn("next_print", F.col("next.print")).withColumn("edited", F.concat(F.substring("text", F.lit(1), length - changed), F.substring("next.text", F.lit(1), changed)))
+    return edited.withColumn("edited_print", fingerprint(F.col("edited"), band)).select(
         "doc_id", length.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         as_text("print").alias("fingerprint"), as_text("edited_print").alias("edited_fingerprint"),
-        likeness("print", "edited_print").alias("near_edited"), likeness("print", "next.print").alias("near_next"),
+        likeness("print", "edited_print").alias("near_edited"), likeness("print", "next_print").alias("near_next"),
     )

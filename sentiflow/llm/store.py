@@ -65,13 +65,14 @@ def id_remainder(doc_id: str, modulus: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % modulus
 
 
-# A side of a join with at most this many narrow rows is broadcast.
-BROADCAST_ROWS = 2_000_000
+# A side of a join that takes at most this many bytes as JSON is broadcast.
+BROADCAST_BYTES = 64 << 20
 
 
-def if_small(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a written, narrow table for broadcasting where its row count allows it.
+def if_small(df: DataFrame, most: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a written table for broadcasting where the measured size of its rows allows it.
 
     A larger one is returned as it is, and Spark joins it by shuffling.
     """
-    return F.broadcast(df) if df.count() <= most else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= most else df

@@ -4,9 +4,11 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -261,6 +263,46 @@ def test_fingerprints_follow_the_next_document(spark, docs, texts, tmp_path):
     assert np.mean([r.near_edited for r in got.values()]) > np.mean([r.near_next for r in got.values()]) + 0.1
 
 
+def plain_fingerprints(texts):
+    """Level and hashes of each text, computed word by word."""
+
+    def hashed(values, seed=42):
+        for v in values:
+            seed = xxhash.xxh64_intdigest(v, seed)
+        return seed
+
+    def signed(x):
+        return x - (1 << 64) if x >> 63 else x
+
+    own = [{signed(hashed([w.encode()])) for w in re.findall(r"[^\W_]+", (t or "").lower())} for t in texts]
+    counts = Counter(term for terms in own for term in terms)
+    prints = []
+    for terms in own:
+        kept = sorted(t for t in terms if 2 <= counts[t] <= 0.2 * len(texts)) or sorted(terms)
+        level = (len(kept) // 32).bit_length()
+        lexicons = [[t for t in kept if t % 2**n == 0 and (t >> 32) % 32 == k] for n in (level, level + 1) for k in range(32)]
+        prints.append((level, [signed(hashed(t.to_bytes(8, "little", signed=True) for t in some)) % 0xFFFF + 1 if some else 0 for some in lexicons]))
+    return prints
+
+
+def test_fingerprints_equal_plain_python(spark):
+    rng = random.Random(3)
+    texts = [" ".join(f"word{int(rng.paretovariate(0.4)) % 5000}" for _ in range(rng.choice([3, 60, 900]))) for _ in range(120)] + ["", None, "?!", "only here"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = docs.select("doc_id", fingerprints.fingerprint(F.col("text"), fingerprints.Band(docs)).alias("print")).orderBy("doc_id").collect()
+    assert [(r.print.level, r.print.hashes) for r in got] == plain_fingerprints(texts)
+    assert len({r.print.level for r in got}) > 2
+
+
+def test_one_far_id_does_not_fill_one_run(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "RUN", 100)
+    ids = [*range(1999), 1 << 60, None]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
+    assert max(r["count"] for r in docs.groupBy(fingerprints._run(docs)).count().collect()) < 200
+    after = {r.doc_id: r.next.text for r in fingerprints.with_next(docs, lambda df: df).collect()}
+    assert after == {a: f"text {b}" for a, b in zip([1 << 60, *range(1998, -1, -1), None], [*range(1998, -1, -1), None, 1 << 60])}
+
+
 def test_language_is_learned_and_calibrated(spark):
     rng = random.Random(3)
     kinds = {"aa": tuple("bado kuru mina sopa".split()), "bb": tuple("strix gleft wrond thump".split())}
