@@ -3,8 +3,8 @@
 A shingle that a document shares with any item marks a window: the place that
 an item of that length would take if the shingle stood where it stands in the
 item, moved inside where it would reach over an edge of the document. SimHash fingerprints of these windows are matched with those of the
-items through blocks of bits. Fingerprints within the radius agree in at least
-one block, so none of them is missed. Exact shingle similarity, counting
+items through blocks of bits. Fingerprints within the radius differ by one bit at
+most in at least one block, so none of them is missed. Exact shingle similarity, counting
 repeated shingles, then decides. Everything runs as built-in functions.
 """
 
@@ -18,15 +18,21 @@ from sentiflow.llm.store import documents, if_small, written
 WIDTH = 5
 # Fingerprints have 64 bits. With a similarity of 0.8 about 10 of them differ, so 15 leave room for chance.
 RADIUS = 15
-BLOCK_BITS = 4
+# With 8 blocks, 15 differing bits leave at least one block with a single one or none.
+BLOCK_BITS = 8
 
 _FINGERPRINT = """
 aggregate(sequence(0, 63), 0L, (f, b) -> f | if(
     2 * aggregate(shingles, 0, (n, x) -> n + cast(shiftrightunsigned(x, b) & 1 as int)) > size(shingles),
     shiftleft(1L, b), 0L))
 """
-# Repeats of a shingle get numbers, so that intersecting two arrays counts them.
-_NUMBERED = "transform(shingles, (x, i) -> xxhash64(x, size(filter(slice(shingles, 1, i + 1), y -> y = x))))"
+# Repeats of a shingle get numbers, so that intersecting two arrays counts them. A binary search
+# in the sorted shingles finds where the equal ones begin.
+_NUMBERED = """
+get(transform(array(sort_array(shingles)), s -> transform(s, (x, i) -> xxhash64(x, i - aggregate(
+    sequence(length(bin(size(s))) - 1, 0, -1), 0,
+    (at, k) -> if(get(s, at + shiftleft(1, k) - 1) < x, at + shiftleft(1, k), at))))), 0)
+"""
 
 
 def shingles(text: str = "text") -> Column:
@@ -41,9 +47,13 @@ def shingles(text: str = "text") -> Column:
     return F.get(F.transform(F.array(split), hashes), F.lit(0))
 
 
-def _blocks(fingerprint: str) -> Column:
-    parts = [F.struct(F.lit(k).alias("no"), F.shiftrightunsigned(fingerprint, k * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1).alias("bits")) for k in range(64 // BLOCK_BITS)]
-    return F.explode(F.array(*parts))
+def _block(bits: Column, number: Column | int) -> Column:
+    return F.call_function("shiftrightunsigned", bits, F.lit(number) * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1)
+
+
+def _blocks(fingerprint: str, changes: tuple[int, ...] = (0,)) -> Column:
+    """The numbered blocks of a fingerprint, each with every one of these changes to its bits."""
+    return F.explode(F.array(*[F.struct(F.lit(k).alias("no"), _block(F.col(fingerprint), k).bitwiseXOR(F.lit(c)).alias("bits")) for k in range(64 // BLOCK_BITS) for c in changes]))
 
 
 def find_items(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFrame:
@@ -83,10 +93,10 @@ def find_items(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFram
         .select("doc_id", "position", "length", F.expr(_FINGERPRINT).alias("print"), F.expr(_NUMBERED).alias("set"))
     )
     left = windows.select("*", _blocks("print").alias("block"))
-    right = wanted.select("item_id", "length", "item_print", "item_set", _blocks("item_print").alias("block"))
+    right = wanted.select("item_id", "length", "item_print", "item_set", _blocks("item_print", (0, *(1 << b for b in range(BLOCK_BITS)))).alias("block"))
     differ = F.col("print").bitwiseXOR(F.col("item_print"))
-    # A pair that agrees in several blocks is kept in the first of them only.
-    first = ~F.exists(F.sequence(F.lit(0), F.lit(64 // BLOCK_BITS - 1)), lambda k: (k < F.col("block.no")) & (F.call_function("shiftrightunsigned", differ, k * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1) == 0))
+    # A pair that is found by several blocks is kept in the first of them only.
+    first = ~F.exists(F.sequence(F.lit(0), F.lit(64 // BLOCK_BITS - 1)), lambda k: (k < F.col("block.no")) & (F.bit_count(_block(differ, k)) <= 1))
     common = F.size(F.array_intersect("set", "item_set"))
     return (
         left.join(right, ["length", "block"]).withColumn("distance", F.bit_count(differ)).where((F.col("distance") <= RADIUS) & first)

@@ -90,7 +90,7 @@ def fingerprint(text: Column, band: Band) -> Column:
         level = F.when(share > 0, F.length(F.bin(share))).otherwise(0)
         return F.struct(level.alias("level"), F.concat(at_level(own, level), at_level(own, level + 1)).alias("hashes"))
 
-    return once(terms(text), lambda words: once(F.filter(words, band.holds), lambda kept: once(F.array_sort(F.when(F.size(kept) > 0, kept).otherwise(words)), describe)))
+    return once(terms(text), lambda words: once(F.filter(words, band.holds), lambda kept: once(F.sort_array(F.when(F.size(kept) > 0, kept).otherwise(words)), describe)))
 
 
 def likeness(a: str, b: str) -> Column:

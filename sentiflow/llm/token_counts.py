@@ -4,9 +4,10 @@ The tokenizers this serves split text at white space before anything else and
 give it no tokens. So a text's count is the sum over its words, and a word met
 again need not be encoded again. A huge text is encoded in overlapping chunks
 instead, so that memory does not grow with it: two neighbouring chunks are
-spliced at a word that starts at the same place in both encodings, after white
-space, where neither can depend on what the other one saw. Where their overlap
-holds no such word, it is widened.
+spliced at a word that starts at the same place in both encodings. The
+tokenizers find words from left to right and encode each by itself, so from
+there on neither depends on what the other one saw. Where their overlap holds no
+such word, it is widened.
 """
 
 from __future__ import annotations
@@ -39,33 +40,43 @@ def tokenizer(path: str):
     return loaded
 
 
-def token_starts(encoder, text: str) -> np.ndarray:
-    """Where each token starts in the text."""
-    return np.array([a for a, _ in encoder.encode(text, add_special_tokens=False).offsets], dtype=np.int64)
+def token_starts(encoder, text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each token and each word of the tokenizer starts in the text."""
+    encoded = encoder.encode(text, add_special_tokens=False)
+    starts = np.array([a for a, _ in encoded.offsets], dtype=np.int64)
+    words = np.array([-1 if w is None else w for w in encoded.word_ids], dtype=np.int64)
+    return starts, starts[np.diff(words, prepend=-2) != 0]
 
 
 def chunked_count(encoder, text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> int:
-    """Tokens of a text of any length, from encodings of about ``chunk`` characters each."""
+    """Tokens of a text of any length, from encodings of about ``chunk`` characters each.
+
+    Only a word longer than that is encoded in one piece; chunks double in
+    size until it ends.
+    """
+    # A special token cut by the edge of a chunk looks like words, so none that near to an edge may serve.
+    edge = max((len(t.content) for t in encoder.get_added_tokens_decoder().values()), default=0)
     total, counted = 0, 0  # tokens before the place up to which the text is counted
-    start, end = 0, min(chunk, len(text))
-    tokens = token_starts(encoder, text[start:end])
+    end, size = min(chunk, len(text)), chunk
+    tokens, words = token_starts(encoder, text[:end])
     while end < len(text):
         wide = overlap
+        next_end = min(len(text), end + size)
         while True:
             next_start = max(counted, end - wide)
-            next_end = min(len(text), end + chunk)
-            following = token_starts(encoder, text[next_start:next_end]) + next_start
-            # The word that the left chunk's end cuts may not serve, so a common start must lie before it.
-            common = np.intersect1d(tokens, following)
-            splice = next((int(x) for x in common[::-1] if next_start < x < end and text[x - 1] in _SPACE), None)
-            if splice is not None or next_start == counted:
+            following, next_words = token_starts(encoder, text[next_start:next_end])
+            following, next_words = following + next_start, next_words + next_start
+            # The left chunk's end may cut its last word, so a common start must lie before that.
+            common = np.intersect1d(words[:-1], next_words)
+            common = common[(common > next_start + edge) & (common <= end - edge)]
+            if len(common) or next_start == counted:
                 break
-            wide *= 2
-        if splice is None:
-            # Not even the whole uncounted part has a stable boundary: it is encoded together with the next chunk.
-            splice = counted
+            wide *= 16
+        # Without a stable boundary in the whole uncounted part, it is encoded together with the next chunk.
+        splice = int(common[-1]) if len(common) else counted
+        size = chunk if len(common) else 2 * size
         total += int(np.sum((tokens >= counted) & (tokens < splice)))
-        counted, end, tokens = splice, next_end, following
+        counted, end, tokens, words = splice, next_end, following, next_words
     return total + int(np.sum(tokens >= counted))
 
 

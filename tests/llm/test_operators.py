@@ -201,6 +201,43 @@ def test_token_counts_equal_the_library(docs, texts, monkeypatch):
         assert token_counts.chunked_count(encoder, text, 300, 3) == len(encoder.encode(text, add_special_tokens=False))
 
 
+class CountingEncoder:
+    """A tokenizer that notes how many characters it was given."""
+
+    def __init__(self, encoder):
+        self.encoder, self.seen = encoder, 0
+
+    def encode(self, text, **options):
+        self.seen += len(text)
+        return self.encoder.encode(text, **options)
+
+    def get_added_tokens_decoder(self):
+        return self.encoder.get_added_tokens_decoder()
+
+
+@pytest.mark.parametrize("signs", ["、。", "", " "])
+def test_huge_texts_are_counted_in_steps_that_grow_with_them(signs):
+    rng = random.Random(5)
+    encoder = token_counts.tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    text = "".join(rng.choice("日本語文字列街道川山空海" + signs) for _ in range(40_000))
+    text += "<|endoftext|>".join("it's 12 o'clock" for _ in range(300))
+    for length in (20_000, len(text)):
+        counting = CountingEncoder(encoder)
+        assert token_counts.chunked_count(counting, text[:length], 1000, 40) == len(encoder.encode(text[:length], add_special_tokens=False))
+        assert counting.seen < 12 * length
+
+
+def test_similarity_counts_repeated_shingles_of_long_items(spark):
+    rng = random.Random(8)
+    phrase = sentence(rng, 12)
+    item = " ".join([sentence(rng, 2000), *[phrase] * 30, sentence(rng, 2000)])
+    text = item.replace(phrase, "", 3)
+    sets = [Counter(tuple(w[k : k + 5]) for k in range(len(w) - 4)) for w in (item.split(), text.split())]
+    docs, bench = spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string")
+    (found,) = decontamination.find_items(docs, bench).collect()
+    assert found.similarity == pytest.approx((sets[0] & sets[1]).total() / (sets[0] | sets[1]).total())
+
+
 def test_leaks_are_found_and_clean_documents_left(spark):
     rng = random.Random(1)
     items = [sentence(rng, n) for n in (8, 20, 21, 40, 40)] + ["too short", None]
