@@ -155,3 +155,26 @@ def test_spread_narrow_scan_only_widens_narrow_inputs(spark):
     assert sorted(r.id for r in spread.collect()) == list(range(100))
     wide = spark.range(100).repartition(6)
     assert spread_narrow_scan(wide, min_partitions=4) is wide
+
+
+def test_each_line_is_split_once_for_its_creation_time(spark):
+    lines = spark.createDataFrame([('"0","1","Sat Mar 02 14:05:11 UTC 2024","q","u","Good  day @you"',)], "value string").repartition(1)
+
+    def plan(column):
+        return lines.select(column.alias("made"))._jdf.queryExecution().optimizedPlan().toString()
+
+    for made in (text.created_date("value"), text.created_epoch_seconds("value")):
+        assert plan(made).count("split(") == 1
+
+
+def test_creation_times_are_null_unless_every_part_is_readable(spark):
+    written = {
+        "Sat Mar 02 14:05:11 UTC 2024": ("2024-03-02", 1709388311),
+        "Sat Mar 02 24:05:11 UTC 2024": ("2024-03-02", None),
+        "Sat Mar 32 14:05:11 UTC 2024": (None, None),
+        "Sat Mar 2 14:05:11 UTC 2024": (None, None),
+        "": (None, None),
+    }
+    lines = spark.createDataFrame([(k, f'"0","1","{k}"') for k in written] + [(None, '"0","1"'), (None, None)], "k string, value string")
+    for r in lines.select("k", text.created_date("value").cast("string").alias("day"), text.created_epoch_seconds("value").alias("s")).collect():
+        assert (r.day, r.s) == written.get(r.k, (None, None)), r
