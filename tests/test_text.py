@@ -157,7 +157,7 @@ def test_spread_narrow_scan_only_widens_narrow_inputs(spark):
     assert spread_narrow_scan(wide, min_partitions=4) is wide
 
 
-def test_each_line_is_split_once_for_its_creation_time(spark):
+def test_each_line_is_split_once_for_its_creation_time_and_cleaned_without_trimming_tokens(spark):
     lines = spark.createDataFrame([('"0","1","Sat Mar 02 14:05:11 UTC 2024","q","u","Good  day @you"',)], "value string").repartition(1)
 
     def plan(column):
@@ -165,6 +165,9 @@ def test_each_line_is_split_once_for_its_creation_time(spark):
 
     for made in (text.created_date("value"), text.created_epoch_seconds("value")):
         assert plan(made).count("split(") == 1
+    cleaned = text.clean_sentence(text.extract_text("value"))
+    assert "regexp_replace" not in plan(cleaned)
+    assert lines.select(cleaned).first()[0] == "good day"
 
 
 def test_creation_times_are_null_unless_every_part_is_readable(spark):
