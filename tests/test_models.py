@@ -60,3 +60,44 @@ def test_svm_and_perceptron_beat_chance_on_held_out_lines(spark, sf001):
 def test_factorization_machines_have_a_fixed_seed_without_a_setting():
     seeds = {models.classifier_stage(models.ModelSettings("FMC", 8, seed=s)).getSeed() for s in (None, models.DEFAULT_SEED)}
     assert seeds == {models.DEFAULT_SEED}
+
+
+def test_wide_perceptrons_and_factorization_machines_fit_and_score_sparse_rows(spark):
+    from pyspark.ml.linalg import SparseVector
+
+    # As dense vectors, the 400 rows would take 640 MB.
+    width = 200_000
+    rows = [(i % 2, SparseVector(width, {i % 2: 1.0, 1000 * i + 7: 1.0})) for i in range(400)]
+    df = spark.createDataFrame(rows, ["label", "features"]).repartition(2)
+    for s in (models.ModelSettings("MLP", width), models.ModelSettings("FMC", width, max_iter=2, reg_param=0.0)):
+        scored = models.classifier_stage(s).fit(df).transform(df)
+        assert scored.where("prediction = label").count() == 400, s.classifier
+
+
+def test_gradients_match_differences_of_the_loss():
+    import numpy as np
+
+    from sentiflow.operators import sparse_models as sm
+
+    random = np.random.default_rng(1)
+    rows, idx = np.repeat(np.arange(6), 3), np.concatenate([random.choice(9, 3, replace=False) for _ in range(6)])
+    x, label = random.normal(size=18), np.array([0, 1, 1, 0, 1, 0])
+    for shape in (sm.Perceptron([9, 2]), sm.Perceptron([9, 4, 3, 2]), sm.FactorizationMachine(9, factors=3, spread=1.0)):
+        w = shape.start(random)
+
+        def loss(v):
+            return shape.gradient(*sm._split(shape, v), rows, idx, x, label)
+
+        _, by_entry, by_rest = loss(w)
+        table = np.zeros((9, shape.columns))
+        np.add.at(table, idx, by_entry)
+        steps = np.eye(len(w)) * 1e-5
+        wanted = [(loss(w + e)[0] - loss(w - e)[0]) / 2e-5 for e in steps]
+        assert np.allclose(np.concatenate([table.ravel(), by_rest]), wanted, atol=1e-6)
+
+
+def test_fewer_fits_run_at_once_when_models_are_large():
+    def at_once(width):
+        return models.fits_at_once(20, [models.ModelSettings("FMC", width), models.ModelSettings("SVM", 10)])
+
+    assert at_once(10) == 20 and at_once(models.WEIGHTS_AT_ONCE) == 1
