@@ -67,7 +67,7 @@ def test_wide_perceptrons_and_factorization_machines_fit_and_score_sparse_rows(s
 
     # As dense vectors, the 400 rows would take 640 MB.
     width = 200_000
-    rows = [(i % 2, SparseVector(width, {i % 2: 1.0, 1000 * i + 7: 1.0})) for i in range(400)]
+    rows = [(i % 2, SparseVector(width, {i % 2: 1.0, 400 * i + 7: 1.0})) for i in range(400)]
     df = spark.createDataFrame(rows, ["label", "features"]).repartition(2)
     for s in (models.ModelSettings("MLP", width), models.ModelSettings("FMC", width, max_iter=2, reg_param=0.0)):
         scored = models.classifier_stage(s).fit(df).transform(df)
