@@ -13,9 +13,10 @@
    shingle arrays, which verify each pair.
 5. A group too large for one tile is cut into blocks. Each block is compared
    within itself, then a few members of each block's large clusters with those
-   of other blocks. This mostly connects the group; only documents outside its
-   main cluster are then compared with every block. So the rows that move grow
-   with the group, not with its square.
+   of other blocks. This connects its large clusters. What is left to find are
+   links between documents of different clusters, which are compared only where
+   they agree on a part. So the rows that move grow with the group, not with
+   its square.
 
 Nothing is sampled or capped: every pair above the threshold is connected.
 """
@@ -37,8 +38,10 @@ from sentiflow.llm.textbytes import Hasher, mix, slices, words
 BAND_RATIO = 1.6
 # Tiles hold about this many documents and shingles at most.
 TILE_ROWS, TILE_SHINGLES = 16384, 1 << 22
-# A set's bitmap takes at most a sixty-fourth of the space of its shingles.
-BITMAP_SHARE = 64
+# The bitmap of a band's largest set takes at most a thirty-second of the space of its shingles.
+BITMAP_SHARE = 32
+# The highest bits of a part's key hold its band.
+BAND_BITS = 6
 # Part keys that a task gathers before it passes them on.
 GATHER_KEYS = 1 << 21
 # So many members of a block's cluster stand for it in other blocks, if it has at least so many documents.
@@ -90,7 +93,7 @@ class Bands:
             high = max(int(low * BAND_RATIO), -(-low * 100 // self.percent)) + 1
             apart = most_apart(high - 1, (high - 1) * 100 // self.percent, self.percent)
             self.edges.append(high)
-            # With spare parts, sets that have a few empty parts need not be matched on those.
+            # With spare parts, sets need not be matched on their smallest parts, which agree by chance most often.
             self.spare.append(2 + apart // 8 if apart else 0)
             self.parts.append(apart + 1 + self.spare[-1])
         return int(np.searchsorted(self.edges, size, "right")) - 1
@@ -100,18 +103,23 @@ class Bands:
         return {self.of(size), self.of(-(-size * self.percent // 100))}
 
     def keys(self, shingles: np.ndarray) -> np.ndarray:
-        """One key for each part of the set in each band; equal parts have equal keys."""
+        """One key for each part of the set in each band; equal parts have equal keys.
+
+        Up to ``spare`` parts are left out, all those below some size. Of the parts
+        that two sets have in common, more than ``spare``, no more than one of the
+        sets leaves out are then missing.
+        """
         found = []
         for band in self.near(len(shingles)):
             parts = self.parts[band]
             part = (shingles >> np.uint64(33)) % np.uint64(parts)
             sums = np.zeros(parts, dtype=np.uint64)
             np.add.at(sums, part.astype(np.int64), mix(shingles ^ np.uint64(0x5BD1)))
-            full = np.bincount(part.astype(np.int64), minlength=parts) > 0
-            if parts - np.count_nonzero(full) > self.spare[band]:
-                full[:] = True
-            at = np.flatnonzero(full).astype(np.uint64)
-            found.append(mix(sums[full] + mix(at + np.uint64(band << 32))))
+            sizes = np.bincount(part.astype(np.int64), minlength=parts)
+            kept = sizes >= np.partition(sizes, self.spare[band])[self.spare[band]]
+            at = np.flatnonzero(kept).astype(np.uint64)
+            own = mix(sums[kept] + mix(at + np.uint64(band << 32)))
+            found.append((own >> np.uint64(BAND_BITS)) | np.uint64(band << (64 - BAND_BITS)))
         return np.concatenate(found)
 
 
@@ -204,7 +212,7 @@ def bitmap(shingles: np.ndarray, largest: int) -> np.ndarray:
     The bitmaps of two sets differ in no more bits than the sets have shingles
     apart, so their bit count bounds the overlap from above.
     """
-    bits = 1 << max(6, (largest // 2).bit_length())
+    bits = 1 << max(6, largest.bit_length())
     odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
@@ -288,9 +296,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     firsts = groups.where("first is not null").select(F.col("first").alias("doc_id"))
     stars = _agreeing(sets.join(if_small(firsts), "doc_id", "left_semi").select("doc_id", "keys"))
     alike = written(_family_rows(docs, components(stars), width, percent, exact=False), "bitmaps")
-    close = _connected(alike, percent, exact=False)
+    close = _connected(alike, sets, percent, exact=False)
     # The shingles of the few documents left are cheaper to compute twice than to store.
-    links = _connected(_family_rows(docs, close, width, percent, exact=True), percent, exact=True)
+    links = _connected(_family_rows(docs, close, width, percent, exact=True), sets, percent, exact=True)
 
     same = groups.where("copies > 1").drop("copies")
     linked = links.select(F.col("node").alias("first"), "component")
@@ -341,8 +349,18 @@ def _each(count: str) -> F.Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
-def _connected(rows: DataFrame, percent: int, exact: bool) -> DataFrame:
-    """node and component of all linked documents among ``rows`` of families, bands and sets."""
+def _shared_parts(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``members`` once for each part on which documents of several clusters agree, with the part's key as ``family``."""
+    parts = (
+        sets.join(if_small(members.select("doc_id").distinct()), "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("family"))
+        .withColumn("band", F.shiftrightunsigned("family", 64 - BAND_BITS).cast("int")).join(if_small(members), ["doc_id", "band"])
+    )
+    split = parts.groupBy("family").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low < high").select("family")
+    return written(parts.join(if_small(written(split, "split_parts")), "family").distinct(), "shared_parts")
+
+
+def _connected(rows: DataFrame, sets: DataFrame, percent: int, exact: bool) -> DataFrame:
+    """node and component of all linked documents among ``rows`` of families, bands and sets; ``sets`` has their part keys."""
     group = ["family", "band"]
     totals = written(rows.groupBy(*group).agg(_blocks(exact).alias("blocks"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "tile_blocks")
     dealt = rows.join(if_small(totals), group).withColumn("block", _block("blocks"))
@@ -368,14 +386,21 @@ def _connected(rows: DataFrame, percent: int, exact: bool) -> DataFrame:
     pairs = _tile_rows(dealt_envoys, F.least("block", "other"), F.greatest("block", "other"), F.col("block") > F.col("other"), "cluster")
     links = links.union(written(_tile_links(pairs, percent, exact), "envoy_links"))
 
-    placed = clusters(components(links))
+    found = components(links)
+    members = written(clusters(found).select("doc_id", "band", "size", "cluster").distinct(), "members")
+    shared = _shared_parts(members, sets)
+    if not shared.head(1):
+        return found
+    sizes = written(shared.groupBy(*group).agg(_blocks(exact).alias("blocks")), "part_blocks")
+    placed = written(shared.join(if_small(sizes), group).withColumn("block", _block("blocks")), "placed")
     counted = placed.groupBy(*group, "cluster").agg(F.count(F.lit(1)).alias("members"))
     main = written(counted.groupBy(*group).agg(F.max_by("cluster", F.struct("members", "cluster")).alias("main")), "main_clusters")
-    outside = placed.join(if_small(main), group).where("cluster <> main")
+    outside = written(placed.join(if_small(main), group).where("cluster <> main").drop("main"), "outside")
     rest = written(outside.groupBy(*group).agg(_blocks(exact).alias("parts")), "outside_blocks")
     asking = outside.join(if_small(rest), group).withColumn("part", _block("parts")).withColumn("other", _each("blocks")).select(*placed.columns, "part", "other", F.lit(False).alias("asked"))
     asked = placed.join(if_small(rest), group).withColumn("part", _each("parts")).select(*placed.columns, "part", F.col("block").alias("other"), F.lit(True).alias("asked"))
-    last = _tile_rows(asking.union(asked), F.col("part"), F.col("other"), F.col("asked"), "cluster")
+    held = large.select("doc_id", "band", "held").dropDuplicates(["doc_id", "band"])
+    last = _tile_rows(asking.union(asked).join(held, ["doc_id", "band"]), F.col("part"), F.col("other"), F.col("asked"), "cluster")
     return components(links.union(written(_tile_links(last, percent, exact), "outside_links")))
 
 

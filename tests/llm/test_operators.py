@@ -104,6 +104,25 @@ def test_rows_moved_for_a_large_group_grow_with_it(spark, monkeypatch):
     assert moved[1] < 5 * moved[0]
 
 
+def test_rows_moved_for_documents_that_only_share_passages_grow_with_them(spark, monkeypatch):
+    rng, moved, links = random.Random(4), [], ngram_join._tile_links
+
+    def counted(tiles, percent, exact):
+        moved[-1] += tiles.count()
+        return links(tiles, percent, exact)
+
+    monkeypatch.setattr(ngram_join, "_tile_links", counted)
+    monkeypatch.setattr(ngram_join, "TILE_ROWS", 50)
+    for n in (300, 1200):
+        # Each document has half of its words in common with the next one.
+        passages = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(n + 1)]
+        rows = [(i, f"{passages[i]} {passages[i + 1]}") for i in range(n)] + [(n, f"{passages[0]} {passages[1]} end")]
+        moved.append(0)
+        groups = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert {r.doc_id: r.component_id for r in groups.collect()} == {i: i % n for i in range(n + 1)}
+    assert moved[1] < 6 * moved[0], moved
+
+
 def test_repeated_text_equals_search_of_every_stretch(docs, texts):
     first, want = {}, {}
     raw = [(t or "").encode() for t in texts]
