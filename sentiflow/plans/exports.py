@@ -80,9 +80,12 @@ def read_corpus_files(spark: SparkSession, data_dir: str, corpus_dir: str | None
         prepare_corpus(spark, data_dir, out_dir=corpus_dir)
     parts = [spark.read.text(f"{corpus_dir}/{part}").withColumn("split", F.lit(part)) for part in ("train", "test")]
     lines = sampling.shuffle_rows(parts[0].unionByName(parts[1]).select("split", "value"))
-    decoded = labeled.decode_lines(lines.withColumnRenamed("shuffle_pos", "row_id"))
+    out = new_run_dir(spark, "read_corpus_files")
+    # Written once, because both kinds of lines are taken from it.
+    labeled.decode_lines(lines.withColumnRenamed("shuffle_pos", "row_id")).write.parquet(f"{out}/decoded")
+    decoded = spark.read.parquet(f"{out}/decoded")
     usable = F.col("label").isNotNull() & F.col("sentence").isNotNull()
-    decoded.filter(~usable).select("row_id", "split", "value").write.parquet(new_run_dir(spark, "read_corpus_files") + "/rejected")
+    decoded.filter(~usable).select("row_id", "split", "value").write.parquet(f"{out}/rejected")
     return decoded.filter(usable).select("row_id", "split", "label", "sentence")
 
 

@@ -83,3 +83,9 @@ def test_roc_from_score_file_writes_curve_and_quarantine(spark, data_root, scrat
     rejected = spark.read.parquet(os.path.join(out, "rejected"))
     expected = evaluation.rejected_score_lines(spark, data_dir)
     assert Counter(tuple(r) for r in rejected.collect()) == Counter(tuple(r) for r in expected.collect())
+
+
+def test_corpus_files_are_decoded_once_however_often_the_rows_are_read(spark, data_root):
+    rows = exports.read_corpus_files(spark, os.path.join(data_root, "sf0.001"))
+    assert "regexp" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert rows.count() == feed.clean_corpus(spark, os.path.join(data_root, "sf0.001")).count()
