@@ -101,3 +101,15 @@ def test_fewer_fits_run_at_once_when_models_are_large():
         return models.fits_at_once(20, [models.ModelSettings("FMC", width), models.ModelSettings("SVM", 10)])
 
     assert at_once(10) == 20 and at_once(models.WEIGHTS_AT_ONCE) == 1
+
+
+def test_descent_keeps_no_second_copy_of_the_weights():
+    import numpy as np
+
+    from sentiflow.operators.sparse_models import gradient_descent
+
+    start = np.array([4.0, -2.0])
+    found = gradient_descent(lambda w: (0.0, w - 1.0), start, steps=2, step_size=0.5, reg_param=0.1)
+    first = np.array([4.0, -2.0]) - 0.5 * (np.array([3.0, -3.0]) + 0.1 * np.array([4.0, -2.0]))
+    assert found is start
+    assert np.allclose(found, first - 0.5 / 2**0.5 * (first - 1.0 + 0.1 * first))

@@ -84,3 +84,18 @@ def test_widths_share_folds_and_the_best_pair_is_refitted(spark, sf0001):
     # A width tuned alone gives the same figures, so the folds don't depend on the other widths.
     alone = training.tune_feature_width(spark, sf0001, run_id=15, widths=(256,)).collect()
     assert [round(r.avg_auc, 9) for r in alone] == [round(r.avg_auc, 9) for r in rows if r.width == 256]
+
+
+def test_search_frees_the_weights_of_every_model_it_has_scored(spark, sf0001, monkeypatch):
+    from sentiflow.operators.sparse_models import SparseClassifierModel
+    from sentiflow.plans import training
+
+    freed, release = [], SparseClassifierModel.release
+
+    def counted(model):
+        freed.append(model._shared is not None)
+        release(model)
+
+    monkeypatch.setattr(SparseClassifierModel, "release", counted)
+    aucs = training.cross_validate_features(spark, sf0001)
+    assert freed == [True] * aucs.count()
