@@ -42,12 +42,20 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def read_post_stream(spark: SparkSession, data_dir: str, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """The raw post feed as a stream (a folder of files or a single file)."""
+    """The raw post feed as a stream (a folder of files or a single file).
+
+    A feed of few files would keep few cores busy, so its rows are dealt to all.
+    """
     path = table_path(data_dir, "raw_posts")
-    reader = spark.readStream.schema(RAW_POSTS).option("maxFilesPerTrigger", max_files)
-    if _is_dir(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(data_dir)
+    folder = _is_dir(spark, path)
+
+    def load(reader) -> DataFrame:
+        reader = reader.schema(RAW_POSTS)
+        return reader.parquet(path) if folder else reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(data_dir)
+
+    stream = load(spark.readStream.option("maxFilesPerTrigger", max_files))
+    cores = spark.sparkContext.defaultParallelism
+    return stream if load(spark.read).rdd.getNumPartitions() >= cores else stream.repartition(cores)
 
 
 def _run_to_end(query) -> None:
@@ -189,7 +197,8 @@ def stream_daily_sentiment(spark: SparkSession, data_dir: str, out_dir: str | No
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.parquet(f"{base}/totals/batch_id={batch_id:09d}/attempt={uuid.uuid4().hex}")
+        # Unlike coalesce, this leaves the totals' partitions to as many tasks; one task only writes.
+        batch.repartition(1).write.parquet(f"{base}/totals/batch_id={batch_id:09d}/attempt={uuid.uuid4().hex}")
 
     query = (
         totals.writeStream.outputMode("complete")

@@ -88,3 +88,9 @@ def test_daily_totals_survive_a_stop_and_late_posts(spark, sf0001, scratch, monk
     want = scored.groupBy("day").agg(F.count("*"), F.sum("prediction").cast("long"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert got.columns == ["day", "posts", "positive"]
+
+
+def test_feed_of_one_file_keeps_all_cores_busy(spark, sf0001):
+    stream = streams.read_post_stream(spark, sf0001)
+    cores = spark.sparkContext.defaultParallelism
+    assert f"Repartition {cores}, true" in stream._jdf.queryExecution().logical().toString()
