@@ -181,3 +181,11 @@ def test_creation_times_are_null_unless_every_part_is_readable(spark):
     lines = spark.createDataFrame([(k, f'"0","1","{k}"') for k in written] + [(None, '"0","1"'), (None, None)], "k string, value string")
     for r in lines.select("k", text.created_date("value").cast("string").alias("day"), text.created_epoch_seconds("value").alias("s")).collect():
         assert (r.day, r.s) == written.get(r.k, (None, None)), r
+
+
+def test_cleaning_splits_at_python_whitespace_only_and_filters_tokens_twice(spark):
+    chars = [chr(c) for c in range(0x3100) if not 0xD800 <= c < 0xE000]
+    df = spark.createDataFrame([(c, f"{c}a{c}{c}b{c}") for c in chars], "c string, s string")
+    split = {r.c for r in df.where(text.clean_sentence("s") == "a b").collect()}
+    assert split == {c for c in chars if c.isspace()}
+    assert str(text.clean_sentence("s")).count("filter(") == 2
