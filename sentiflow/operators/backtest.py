Stop weekly_backtest from sorting and holding every word of the feed

Symptom: weekly_backtest spills to disk when tasks have little memory.
Evidence: On 1.0 million posts, local[8] with a 1 GB heap, one stage wrote all 176 MB of spill. It sorted 11.2 million words to merge them with 0.9 million weights, then kept a map of partial sums per post that combined few of them.
Fix: The weights, one row per week and hash bucket, are hashed instead, and a post's words are brought together before they are summed. explain_predictions uses the same join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1227 -> 1164 s, shuffle 3.16 -> 3.54 GB, spill 0.10 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 877 -> 185 MB; at 6 GB of input CPU 5357 -> 4886 s, shuffle 18.81 -> 20.49 GB, spill 1.16 -> 0.03 GB, read 4.73 -> 4.73 GB, longest task 39 -> 41 s, peak JVM execution memory of a task 1712 -> 470 MB; with hot keys, at 1 GB of input CPU 1073 -> 969 s, shuffle 3.16 -> 3.54 GB, spill 0.10 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 28 -> 31 s, peak JVM execution memory of a task 877 -> 185 MB.

@@ -53,10 +53,13 @@ def backtest(rows: DataFrame, period: str, width: int = feat.DEFAULT_WIDTH, smoo
     known = counts.where("idx IS NOT NULL").select(period, "idx", "uses", _earlier("c0", earlier), _earlier("c1", earlier))
     ratio = log_ratio((F.col("c0"), F.col("c1")), (F.col("t0"), F.col("t1")), width, smoothing)
     weights = known.join(F.broadcast(periods), period).select(period, "idx", "uses", ratio.alias("weight"))
+    # A row's words are spread over all tasks by now. Summing there would keep a map of nearly every word, so they meet first.
     margins = (
         with_weights(entries, weights, [period, "idx"], "_row")
+        .select("_row", period, "label", (F.col("tf") * F.col("weight")).alias("part"))
+        .repartition("_row")
         .groupBy("_row", period, "label")
-        .agg(F.coalesce(F.sum(F.col("tf") * F.col("weight")), F.lit(0.0)).alias("margin"))
+        .agg(F.coalesce(F.sum("part"), F.lit(0.0)).alias("margin"))
         .join(F.broadcast(periods.select(period, (F.log(F.col("n1") + a) - F.log(F.col("n0") + a)).alias("prior"))), period)
     )
     score = F.round(F.col("margin") + F.col("prior"), SCORE_DECIMALS)

@@ -39,10 +39,11 @@ def with_weights(entries: DataFrame, weights: DataFrame, keys: Sequence[str], ro
     # Rows that have their weight already match nothing more, and are dealt evenly.
     settled = reduce(or_, (F.col(k).isNull() for k in keys), F.col("_common").isNotNull())
     deal = F.when(settled, F.lit(1) + F.pmod(F.xxhash64(row), F.lit(1 << 20))).otherwise(F.lit(0).cast("long"))
+    # The weights are hashed, one row per key, because a merge join would sort every row of the much longer entries.
     return (
         entries.join(F.broadcast(known), list(keys), "left")
         .withColumn("_deal", deal)
-        .join(rare, [*keys, "_deal"], "left")
+        .join(rare.hint("shuffle_hash"), [*keys, "_deal"], "left")
         .select(*entries.columns, F.coalesce("_common", "_rare").alias("weight"))
     )
 

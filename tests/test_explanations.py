@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sentiflow.operators import weights
+from sentiflow.operators import metrics, weights
 from sentiflow.operators.backtest import backtest
 from sentiflow.plans import training
 
@@ -104,6 +104,16 @@ def test_backtest_equals_a_fit_per_week(spark):
     assert run([]) == {}
 
 
+def test_backtest_neither_sorts_words_nor_sums_them_before_they_meet(spark, monkeypatch):
+    rows = [(datetime.date(2024, 1, 1) + datetime.timedelta(weeks=i // 50), label, sentence) for i, (_, _, label, sentence) in enumerate(lines(random.Random(3), 200))]
+    seen = []
+    monkeypatch.setattr("sentiflow.operators.backtest.score_counts", lambda margins, *rest: seen.append(margins) or metrics.score_counts(margins, *rest))
+    backtest(spark.createDataFrame(rows, "week date, label int, sentence string"), "week", WIDTH)
+    plan = seen[0]._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" in plan
+    assert "Aggregate" not in plan[plan.index("hashpartitioning(_row"):]
+
+
 def test_weeks_begin_on_monday(spark, sf0001):
     found = training.weekly_backtest(spark, sf0001).collect()
     assert len(found) > 5 and all(r.week.weekday() == 0 and 0 < r.auc < 1 for r in found)
