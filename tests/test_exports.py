@@ -4,6 +4,7 @@ import glob
 import os
 from collections import Counter
 
+from sentiflow.operators.partitioning import spread_narrow_scan
 from sentiflow.plans import evaluation, exports, feed
 from sentiflow.sources import labeled
 
@@ -89,3 +90,15 @@ def test_corpus_files_are_decoded_once_however_often_the_rows_are_read(spark, da
     rows = exports.read_corpus_files(spark, os.path.join(data_root, "sf0.001"))
     assert "regexp" not in rows._jdf.queryExecution().optimizedPlan().toString()
     assert rows.count() == feed.clean_corpus(spark, os.path.join(data_root, "sf0.001")).count()
+
+
+def test_spreading_a_shuffled_input_runs_nothing(spark, data_root):
+    scan = spark.read.parquet(os.path.join(data_root, "sf0.001", "raw_posts.parquet"))
+    shuffled = scan.groupBy("value").count()
+    spark.sparkContext.setJobGroup("spread", "spread")
+    try:
+        assert spread_narrow_scan(shuffled, 100) is shuffled
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("spread")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spread_narrow_scan(scan, 100).rdd.getNumPartitions() == 100
